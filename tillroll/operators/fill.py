@@ -53,18 +53,26 @@ def forward_fill(
         *[F.last(c, ignorenulls=True).over(in_block).alias(c) for c in cols],
     )
 
-    # The last row of a block carries the block's last non-null value per column.
+    # The last row of a block carries the block's last non-null value per
+    # column. The tail keeps every column of `filled` so that column pruning
+    # leaves this branch reading exactly what the main branch reads: the two
+    # branches then share one shuffle (adaptive execution reuses the stage),
+    # and the aggregate streams over rows the window has already sorted.
     tails = filled.groupBy(*part, blk).agg(
-        F.max_by(F.struct(*[F.col(c).alias(c) for c in cols]), F.col(order_col)).alias("_tail")
+        F.max_by(F.struct(*[F.col(c) for c in filled.columns]), F.col(order_col)).alias("_tail")
     )
     before = Window.partitionBy(*part).orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)
     carry = tails.select(
-        *part,
-        blk,
+        *[F.col(c).alias(f"_carry_key_{i}") for i, c in enumerate([*part, blk])],
         *[F.last(F.col("_tail")[c], ignorenulls=True).over(before).alias(f"_carry_{c}") for c in cols],
     )
-
-    joined = filled.join(carry, on=[*part, blk], how="left")
+    # Null-safe keys keep the optimizer from adding a not-null filter to one
+    # branch only, which would make the branches differ.
+    cond = None
+    for i, c in enumerate([*part, blk]):
+        term = filled[c].eqNullSafe(carry[f"_carry_key_{i}"])
+        cond = term if cond is None else cond & term
+    joined = filled.join(carry, cond, "left")
     out = joined.select(
         *[
             F.coalesce(F.col(c), F.col(f"_carry_{c}")).alias(c) if c in cols else F.col(c)
