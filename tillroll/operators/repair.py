@@ -50,6 +50,7 @@ def mark_rows(
     raw: DataFrame,
     rules: Rules = DEFAULT_RULES,
     block_rows: int = DEFAULT_BLOCK_ROWS,
+    keep_number_text: bool = False,
 ) -> DataFrame:
     """Every raw row with its repaired values plus `reason` and `field`.
 
@@ -58,10 +59,13 @@ def mark_rows(
     field); a product, category, order date or journal that is still blank
     after the fill ('nothing_above', first blank field). Rows dropped by the
     first two checks do not feed the fill. `reason` is null for kept rows.
+    With `keep_number_text`, the cleaned number texts stay as `<field>_text`.
     """
     df = normalize_blanks(raw, rules)
     stripped = {c: strip_apostrophes(c) for c in NUMBER_COLUMNS}
     df = df.withColumns(stripped)
+    if keep_number_text:
+        df = df.withColumns({f"{c}_text": F.col(c) for c in NUMBER_COLUMNS})
 
     bad = [(c, F.col(c).isNotNull() & ~is_numeral(c)) for c in NUMBER_COLUMNS]
     first_bad = F.coalesce(*[F.when(cond, F.lit(c)) for c, cond in bad])
