@@ -23,7 +23,24 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BLOCK_ROWS = 1 << 17
+DEFAULT_BLOCK_ROWS = 1 << 15
+BLOCK_COL = "_fill_block"
+
+
+def with_fill_blocks(
+    df: DataFrame, partition_cols: Sequence[str], order_col: str, block_rows: int = DEFAULT_BLOCK_ROWS
+) -> DataFrame:
+    """Adds the block column and hash-partitions rows by (partition, block).
+
+    This is the shuffle the fill needs anyway. Per-row work placed between
+    this call and `forward_fill(..., blocked=True)` runs after the shuffle,
+    spread over all its partitions, instead of in the scan tasks (a file
+    with few row groups is read by few tasks).
+    """
+    if block_rows < 1:
+        raise ValueError("block_rows must be positive")
+    staged = df.withColumn(BLOCK_COL, F.expr(f"`{order_col}` div {int(block_rows)}"))
+    return staged.repartition(*partition_cols, BLOCK_COL)
 
 
 def forward_fill(
@@ -32,18 +49,21 @@ def forward_fill(
     partition_cols: Sequence[str],
     order_col: str,
     block_rows: int = DEFAULT_BLOCK_ROWS,
+    blocked: bool = False,
 ) -> DataFrame:
     """Replace nulls in `cols` by the last non-null value above, per partition.
 
     `order_col` must be a non-negative integer position (such as a 1-based
     row number); rows are processed in its order within `partition_cols`.
     Values never cross partitions. Other columns pass through unchanged.
+    With `blocked`, `df` comes from `with_fill_blocks` with the same
+    arguments and keeps its block column.
     """
     if block_rows < 1:
         raise ValueError("block_rows must be positive")
     part = list(partition_cols)
-    blk = "_fill_block"
-    staged = df.withColumn(blk, F.expr(f"`{order_col}` div {int(block_rows)}"))
+    blk = BLOCK_COL
+    staged = df if blocked else df.withColumn(blk, F.expr(f"`{order_col}` div {int(block_rows)}"))
 
     in_block = Window.partitionBy(*part, blk).orderBy(order_col).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
@@ -77,6 +97,7 @@ def forward_fill(
         *[
             F.coalesce(F.col(c), F.col(f"_carry_{c}")).alias(c) if c in cols else F.col(c)
             for c in df.columns
+            if c != blk
         ]
     )
     return out

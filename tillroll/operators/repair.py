@@ -17,7 +17,7 @@ from tillroll.functions.text import (
     to_decimal,
     truncated_int,
 )
-from tillroll.operators.fill import DEFAULT_BLOCK_ROWS, forward_fill
+from tillroll.operators.fill import DEFAULT_BLOCK_ROWS, forward_fill, with_fill_blocks
 from tillroll.rules import (
     DEFAULT_RULES,
     EXPORT_COLUMNS,
@@ -61,7 +61,7 @@ def mark_rows(
     first two checks do not feed the fill. `reason` is null for kept rows.
     With `keep_number_text`, the cleaned number texts stay as `<field>_text`.
     """
-    df = normalize_blanks(raw, rules)
+    df = normalize_blanks(with_fill_blocks(raw, ["export_id"], "row_no", block_rows), rules)
     stripped = {c: strip_apostrophes(c) for c in NUMBER_COLUMNS}
     df = df.withColumns(stripped)
     if keep_number_text:
@@ -79,7 +79,7 @@ def mark_rows(
     df = df.withColumns(
         {c: F.when(F.col("_early").isNull(), F.col(c)) for c in FILL_COLUMNS}
     )
-    df = forward_fill(df, FILL_COLUMNS, ["export_id"], "row_no", block_rows)
+    df = forward_fill(df, FILL_COLUMNS, ["export_id"], "row_no", block_rows, blocked=True)
 
     still_blank = F.coalesce(*[F.when(F.col(c).isNull(), F.lit(c)) for c in REQUIRED_COLUMNS])
     df = df.withColumn(
