@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillroll.operators.lines import classify_lines
 from tillroll.operators.repair import mark_rows, repaired_rows
 from tillroll.operators.reshape import branch_daily, order_totals, report_months
-from tillroll.operators.sheet import app_label_order, legacy_values, report_cells, section_labels
+from tillroll.operators.sheet import legacy_values, report_cells
 from tillroll.sources.tables import EXPORT_ROW_COLUMNS
 
 # order_id, order_ts, pos_name, salesperson, customer, status, order_total, journal,
@@ -80,7 +80,7 @@ def test_totals_and_label_order(lines):
     st = [r.sale_type for r in facts.collect()]
     assert len(st) == 8
     assert st.count("Product") == 3 and st.count("Grooming") == 2
-    order = app_label_order(facts).first().labels
+    order = branch_daily(lines).first()._label_order
     assert order == ["Credit|Talabat", "", "Credit"]
     assert sum(Decimal(r.subtotal) for r in lines.collect()) == Decimal("46")
     assert sum(Decimal(r.discount) for r in lines.collect()) == Decimal("4.6")
@@ -88,9 +88,8 @@ def test_totals_and_label_order(lines):
 
 @pytest.fixture(scope="module")
 def july(spark, lines):
-    daily, labels = branch_daily(lines)
     months = spark.createDataFrame([(1, "2021-07")], "export_id bigint, yearmonth string")
-    return report_months(daily, labels, months).cache()
+    return report_months(branch_daily(lines), months).cache()
 
 
 def test_month_is_gap_free_for_every_branch(july):
@@ -118,7 +117,7 @@ def test_month_amounts(july):
 
 
 def test_sheet_cells(lines, july):
-    cells = report_cells(july, app_label_order(order_totals(lines)))
+    cells = report_cells(july)
     per_branch = {r.branch: r["count"] for r in cells.groupBy("branch").count().collect()}
     assert per_branch == {"North": 531, "South": 531, "West": 531}
     heads = cells.filter("sheet_row = 3 AND branch = 'North'").orderBy("sheet_col").collect()
@@ -128,7 +127,7 @@ def test_sheet_cells(lines, july):
 
 
 def test_legacy_merge_rule_zeroes_cells(lines, july):
-    vals = legacy_values(july, section_labels(order_totals(lines)))
+    vals = legacy_values(july)
     got = {(r.branch, str(r.date), r.sheet_column): r.amount for r in vals.collect()}
     assert got[("North", "2021-07-01", "Cash_P")] == 16
     assert got[("North", "2021-07-01", "Cash_G")] == 6

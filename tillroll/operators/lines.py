@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.classify import (
@@ -47,15 +47,13 @@ def current_lines(lines: DataFrame, uploads: DataFrame) -> DataFrame:
 
     The owner of an order id is the export with the latest upload time among
     the exports that have lines of it (ties to the larger export id); only the
-    owner's lines are kept. The owner table is computed from distinct
-    (order, export) pairs, which partial aggregation makes small before the
-    shuffle; the lines then meet it in one equi-join on (order_id, export_id),
-    which adaptive execution splits when one order is hot.
+    owner's lines are kept. A window over the order id finds the owner in the
+    same shuffle that groups the order's lines, so the lines are read once;
+    an order has a few lines per upload, which bounds each window group.
+    The upload table joins by key and is broadcast by its measured size.
     """
-    keyed = lines.filter(F.col("order_id").isNotNull())
-    stamps = uploads.select("export_id", "uploaded_at")
-    pairs = keyed.select("order_id", "export_id").distinct().join(stamps, "export_id", "left")
-    owners = pairs.groupBy("order_id").agg(
-        F.max(F.struct("uploaded_at", "export_id"))["export_id"].alias("export_id")
+    keyed = lines.filter(F.col("order_id").isNotNull()).join(
+        uploads.select("export_id", "uploaded_at"), "export_id", "left"
     )
-    return keyed.join(owners, ["order_id", "export_id"], "left_semi").select(*LINE_COLUMNS)
+    owner = F.max(F.struct("uploaded_at", "export_id")).over(Window.partitionBy("order_id"))["export_id"]
+    return keyed.withColumn("_owner", owner).filter(F.col("export_id") == F.col("_owner")).select(*LINE_COLUMNS)

@@ -33,9 +33,9 @@ def current(spark: SparkSession, root: str, rules: Rules = DEFAULT_RULES) -> Dat
     return current_lines(lines(spark, root, rules), tables.uploads(spark, root))
 
 
-def daily_and_labels(spark: SparkSession, root: str, rules: Rules = DEFAULT_RULES) -> tuple[DataFrame, DataFrame]:
-    """Wide branch-day rows with the app map, and per-export app labels."""
-    return branch_daily(lines(spark, root, rules), rules)
+def daily(spark: SparkSession, root: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Wide branch-day rows with the app map and the export's label lists."""
+    return branch_daily(lines(spark, root, rules))
 
 
 def _blank_case(col: str) -> str:
