@@ -170,3 +170,19 @@ def test_forward_fill_handles_one_huge_partition(spark):
 def test_month_days_cover_leap_years(spark):
     got = spark.range(1).select(F.size(month_days(F.lit("2024-02"))).alias("n")).first().n
     assert got == 29
+
+
+def test_scorecard_agrees_with_its_checks(spark, small_root):
+    card = {r.export_id: r for r in quality.data_quality_scorecard(spark, small_root).collect()}
+    rec = {r.export_id: r["count"] for r in
+           quality.order_total_reconciliation(spark, small_root).groupBy("export_id").count().collect()}
+    val = {(r.export_id, r.reason): r["count"] for r in
+           report.export_validation(spark, small_root).groupBy("export_id", "reason").count().collect()}
+    dup = {r.export_id for r in quality.duplicate_upload_detection(spark, small_root).collect()}
+    uploads = {r.export_id for r in base.tables.uploads(spark, small_root).collect()}
+    assert set(card) == uploads
+    for eid, r in card.items():
+        assert r.total_mismatches == rec.get(eid, 0)
+        assert r.duplicate_upload == (eid in dup)
+        for reason in ("no_subtotal", "bad_number", "nothing_above"):
+            assert r[reason] == val.get((eid, reason), 0)

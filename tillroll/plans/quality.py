@@ -129,21 +129,30 @@ def section_row_counts(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def order_total_reconciliation(spark: SparkSession, root: str) -> DataFrame:
-    """Orders whose exported total disagrees with their line subtotals or cannot be read."""
-    raw = tables.export_rows(spark, root)
+def reconcile_totals(raw: DataFrame, order_sums: DataFrame) -> DataFrame:
+    """Order candidates whose exported total differs from `order_sums` or cannot be read.
+
+    `order_sums` holds (export_id, order_id, lines_subtotal) over repaired rows.
+    """
     heads = raw.select(
         "export_id",
         blank_to_null("order_id").alias("order_id"),
         cleaned_decimal("order_total").alias("order_total"),
     ).filter(F.col("order_id").isNotNull())
+    j = heads.join(order_sums, ["export_id", "order_id"], "left").withColumn(
+        "difference", F.col("order_total") - F.col("lines_subtotal")
+    )
+    return j.filter(F.col("difference").isNull() | (F.col("difference") != 0)).select(
+        "export_id", "order_id", "order_total", "lines_subtotal", "difference"
+    )
+
+
+def order_total_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Orders whose exported total disagrees with the sum of their line subtotals, or cannot be read."""
     sums = base.repaired(spark, root).groupBy("export_id", "order_id").agg(
         F.sum("subtotal").alias("lines_subtotal")
     )
-    j = heads.join(sums, ["export_id", "order_id"], "left").withColumn(
-        "difference", F.col("order_total") - F.col("lines_subtotal")
-    )
-    return j.filter(F.col("difference").isNull() | (F.col("difference") != 0))
+    return reconcile_totals(tables.export_rows(spark, root), sums)
 
 
 def split_payment_orders(spark: SparkSession, root: str, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
@@ -314,19 +323,28 @@ def data_quality_scorecard(spark: SparkSession, root: str) -> DataFrame:
     """One line per upload combining every check."""
     up = tables.uploads(spark, root).select("export_id")
     raw = tables.export_rows(spark, root)
+    # One repair serves both the quarantine counts and the order reconciliation:
+    # per (export, order) it yields the repaired subtotal and the counts by reason.
+    per_order = base.marked_rows(spark, root).groupBy("export_id", "order_id").agg(
+        F.sum(F.when(F.col("reason").isNull(), F.col("subtotal"))).alias("lines_subtotal"),
+        F.count_if(F.col("reason") == "no_subtotal").alias("no_subtotal"),
+        F.count_if(F.col("reason") == "bad_number").alias("bad_number"),
+        F.count_if(F.col("reason") == "nothing_above").alias("nothing_above"),
+    ).persist()
+    mismatches = reconcile_totals(raw, per_order.filter(F.col("lines_subtotal").isNotNull()).select(
+        "export_id", "order_id", "lines_subtotal"
+    ))
     parts = [
         raw.groupBy("export_id").agg(F.count(F.lit(1)).alias("raw_rows")),
-        base.marked_rows(spark, root).filter(F.col("reason").isNotNull()).groupBy("export_id").agg(
-            F.count_if(F.col("reason") == "no_subtotal").alias("no_subtotal"),
-            F.count_if(F.col("reason") == "bad_number").alias("bad_number"),
-            F.count_if(F.col("reason") == "nothing_above").alias("nothing_above"),
+        per_order.groupBy("export_id").agg(
+            F.sum("no_subtotal").alias("no_subtotal"),
+            F.sum("bad_number").alias("bad_number"),
+            F.sum("nothing_above").alias("nothing_above"),
         ),
         null_token_usage(spark, root).groupBy("export_id").agg(F.sum("cells").alias("token_cells")),
         duplicate_line_detection(spark, root).groupBy("export_id").agg(F.count(F.lit(1)).alias("repeated_rows")),
         unparseable_dates_report(spark, root).groupBy("export_id").agg(F.count(F.lit(1)).alias("bad_dates")),
-        order_total_reconciliation(spark, root).groupBy("export_id").agg(
-            F.count(F.lit(1)).alias("total_mismatches")
-        ),
+        mismatches.groupBy("export_id").agg(F.count(F.lit(1)).alias("total_mismatches")),
         duplicate_upload_detection(spark, root).select("export_id", F.lit(True).alias("duplicate_upload")),
     ]
     out = up
