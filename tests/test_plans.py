@@ -186,3 +186,22 @@ def test_scorecard_agrees_with_its_checks(spark, small_root):
         assert r.duplicate_upload == (eid in dup)
         for reason in ("no_subtotal", "bad_number", "nothing_above"):
             assert r[reason] == val.get((eid, reason), 0)
+
+
+ALL_JOBS = [
+    (mod.__name__.rsplit(".", 1)[-1], name)
+    for mod in (report, analytics, quality, mining)
+    for name in dir(mod)
+    if not name.startswith("_") and callable(getattr(mod, name))
+    and getattr(getattr(mod, name), "__module__", "") == mod.__name__
+    and getattr(getattr(mod, name), "__code__", None) is not None
+    and getattr(mod, name).__code__.co_varnames[:2] == ("spark", "root")
+]
+
+
+@pytest.mark.parametrize("mod_name,job", ALL_JOBS, ids=[j for _, j in ALL_JOBS])
+def test_no_cross_join_or_row_python(spark, small_root, mod_name, job):
+    mod = {"report": report, "analytics": analytics, "quality": quality, "mining": mining}[mod_name]
+    text = plan_text(getattr(mod, job)(spark, small_root))
+    for op in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+        assert op not in text
