@@ -8,12 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-def data_root(scale: str = "sf0.01") -> str:
-    base = os.environ.get("TEST_DATA_DIR")
-    if not base:
-        pytest.skip("TEST_DATA_DIR is not set")
-    return os.path.join(base, scale)
-
+from oracle import data_root
 
 @pytest.fixture(scope="session")
 def spark():

@@ -6,10 +6,19 @@ import os
 from decimal import Decimal
 
 import duckdb
+import pytest
 
 TABLES = ("pos_export_rows", "pos_uploads", "product_catalog", "branch_targets")
 
 
+def data_root(scale: str = "sf0.01") -> str:
+    """The folder of one scale of the test tables, under TEST_DATA_DIR."""
+    base = os.environ.get("TEST_DATA_DIR")
+    if not base:
+        pytest.skip("TEST_DATA_DIR is not set")
+    return os.path.join(base, scale)
+
+
 def duck(root: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
