@@ -25,6 +25,8 @@ from tillroll.llm.word_bpe import CACHE_BYTES, CACHE_ENTRIES, read_tokenizer
 MAGIC = b"DACS"
 _HEAD = struct.Struct("<4sIQQQ")  # magic, levels, bytes after this header, documents, tokens
 _BLOCK = 512
+#: Chunks the library encodes in one call, as its results take about a kilobyte each.
+TOGETHER = 10_000
 
 
 def pack(doc_ids: list[int | None], sizes: list[int], ids: np.ndarray) -> bytes:
@@ -112,9 +114,10 @@ class Encoder(dict):
         if len(self) > CACHE_ENTRIES:
             self.clear()
         new = list(set().union(*split) - self.keys())
-        coded = self.tokenizer.encode_batch_fast([x.decode() for x in new], add_special_tokens=False)
-        for chunk, code in zip(new, coded):
-            self[chunk] = np.array(code.ids, "<u4").tobytes()
+        for i in range(0, len(new), TOGETHER):
+            part = new[i : i + TOGETHER]
+            coded = self.tokenizer.encode_batch_fast([x.decode() for x in part], add_special_tokens=False)
+            self.update((chunk, np.array(code.ids, "<u4").tobytes()) for chunk, code in zip(part, coded))
         end = np.array([end_id], "<u4").tobytes()
         out = [np.frombuffer(b"".join([*map(self.__getitem__, chunks), end]), "<u4") for chunks in split]
         for chunk in new:
