@@ -17,7 +17,7 @@ from pyspark.sql.functions import arrow_udf
 #: How the rank files expect a text to be cut before merging.
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: Pre-tokens a worker remembers, and the longest that it keeps.
-CACHE_ENTRIES, CACHE_CHARS = 600_000, 64
+CACHE_ENTRIES, CACHE_CHARS = 200_000, 64
 _NO_PAIR = 1 << 62
 
 

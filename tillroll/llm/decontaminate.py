@@ -36,7 +36,7 @@ _EDGE = regex.compile(r"^\P{L}*?(?=[\p{L}\p{N}])|(?<=[\p{L}\p{N}])[^\p{L}\p{N}]*
 _NUMBER = regex.compile(r"\p{N}+(?:[.,:/]\p{N}+)*")
 _PLAIN, _NUMBER_KIND, _UNIT, _CAPITAL = range(4)
 _KIND, _END, _VALUE = np.uint64(61), np.uint64(63), np.uint64((1 << 61) - 1)
-CACHE_ENTRIES = 600_000
+CACHE_ENTRIES = 200_000
 
 
 class Codes(dict):

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tillroll.llm.storage import new_path
-from tillroll.llm.word_bpe import CACHE_BYTES, CACHE_ENTRIES, read_tokenizer
+from tillroll.llm.word_bpe import CACHE_BYTES, CACHE_ENTRIES, TEXTS, read_tokenizer
 
 MAGIC = b"DACS"
 _HEAD = struct.Struct("<4sIQQQ")  # magic, levels, bytes after this header, documents, tokens
@@ -145,8 +145,9 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_json: bytes, end_id: int
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         run = encoder(tokenizer_json)
         for batch in batches:
-            texts = batch["text"].cast(pa.binary()).fill_null(b"").to_pylist()
-            ids = run.encode(texts, end_id)
+            ids = []
+            for i in range(0, len(batch), TEXTS):
+                ids += run.encode(batch["text"][i : i + TEXTS].cast(pa.binary()).fill_null(b"").to_pylist(), end_id)
             segment = pack(batch["doc_id"].to_pylist(), [len(x) for x in ids], np.concatenate(ids))
             yield pa.RecordBatch.from_arrays([pa.array([segment], pa.binary())], ["segment"])
 

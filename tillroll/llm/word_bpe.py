@@ -18,7 +18,9 @@ from pyspark.sql.functions import arrow_udf
 #: What the tokenizer's file keeps of a text; white space between is dropped.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
 #: Space-separated chunks a worker remembers, the longest it keeps, and how many merge together.
-CACHE_ENTRIES, CACHE_BYTES, TOGETHER = 600_000, 64, 50_000
+CACHE_ENTRIES, CACHE_BYTES, TOGETHER = 200_000, 64, 50_000
+#: Texts whose words are held in memory at a time.
+TEXTS = 256
 _NO_RANK = np.int32(2**31 - 1)
 
 
@@ -134,8 +136,10 @@ def count_tokens(text: Column, tokenizer_json: bytes) -> Column:
 
     @arrow_udf("long")
     def n_tokens(texts: pa.Array) -> pa.Array:
-        known = texts.cast(pa.binary()).fill_null(b"").to_pylist()
-        return pa.array(counter(tokenizer_json).count(known), pa.int64())
+        run, counts = counter(tokenizer_json).count, []
+        for i in range(0, len(texts), TEXTS):
+            counts += run(texts[i : i + TEXTS].cast(pa.binary()).fill_null(b"").to_pylist())
+        return pa.array(counts, pa.int64())
 
     return n_tokens(text)
 
