@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
+import struct
 from functools import lru_cache
 from pathlib import Path
 
@@ -14,55 +15,53 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
+from tillroll.llm.recent import Recent
+
 #: How the rank files expect a text to be cut before merging.
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-#: Pre-tokens a worker remembers, and the longest that it keeps.
-CACHE_ENTRIES, CACHE_CHARS = 200_000, 64
-_NO_PAIR = 1 << 62
+#: The longest pre-token that a worker remembers.
+CACHE_CHARS = 64
+#: Children of each node of the segment tree.
+FAN = 32
+_NO_RANK = 1 << 31
+_NO_PAIR = _NO_RANK << 32
 
 
 def merge_ranks(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     """Token ids of one pre-token.
 
-    A segment tree over byte positions holds, for the pair that starts at each
-    live symbol, rank and position in one integer, so that the root is the
-    leftmost pair of lowest rank. A merge updates at most three leaves.
+    The leaves of a segment tree stand for byte positions. Each holds, for the
+    pair that starts there, its rank and its position in one integer, and each
+    node the least of its children, so that the root gives the leftmost pair of
+    lowest rank. A merge updates the leaves of three live neighbours.
     """
     whole = ranks.get(piece)
     if whole is not None:
         return [whole]
-    n = len(piece)
-    size = 1 << (n - 1).bit_length()
-    tree = [_NO_PAIR] * (2 * size)
-    for i in range(n - 1):
-        rank = ranks.get(piece[i : i + 2])
-        if rank is not None:
-            tree[size + i] = rank << 32 | i
-    for i in range(size - 1, 0, -1):
-        left, right = tree[2 * i], tree[2 * i + 1]
-        tree[i] = left if left < right else right
+    n, rank = len(piece), ranks.get
+    leaves = [rank(piece[i : i + 2], _NO_RANK) << 32 | i for i in range(n - 1)]
+    levels = [leaves]
+    while len(levels[-1]) > FAN:
+        below = levels[-1]
+        levels.append([min(below[i : i + FAN]) for i in range(0, len(below), FAN)])
+    root = levels[-1]
+    leaves.append(_NO_PAIR)
     after, before = list(range(1, n + 2)), list(range(-1, n))
-
-    def put(start: int, stop: int) -> None:
-        rank = ranks.get(piece[start:stop]) if stop else None
-        i, value = size + start, _NO_PAIR if rank is None else rank << 32 | start
-        while tree[i] != value:
-            tree[i] = value
-            i >>= 1
-            if not i:
-                return
-            left, right = tree[2 * i], tree[2 * i + 1]
-            value = left if left < right else right
-
-    while tree[1] != _NO_PAIR:
-        start = tree[1] & 0xFFFFFFFF
+    while (best := min(root)) < _NO_PAIR:
+        start = best & 0xFFFFFFFF
         gone = after[start]
         stop = after[start] = after[gone]
         before[stop] = start
-        put(gone, 0)
-        put(start, after[stop] if stop < n else 0)
-        if before[start] >= 0:
-            put(before[start], stop)
+        last = before[start]
+        leaves[gone] = _NO_PAIR
+        leaves[start] = rank(piece[start : after[stop]], _NO_RANK) << 32 | start if stop < n else _NO_PAIR
+        if last >= 0:
+            leaves[last] = rank(piece[last:stop], _NO_RANK) << 32 | last
+        if root is not leaves:
+            for i in (gone, start, max(last, 0)):
+                for below, level in zip(levels, levels[1:]):
+                    i //= FAN
+                    level[i] = min(below[i * FAN : i * FAN + FAN])
     ids, start = [], 0
     while start < n:
         ids.append(ranks[piece[start : after[start]]])
@@ -70,7 +69,7 @@ def merge_ranks(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     return ids
 
 
-class Codec(dict):
+class Codec(Recent):
     """Packed ids (little-endian unsigned 32-bit) of each pre-token seen so far."""
 
     def __init__(self, rank_file: bytes):
@@ -79,11 +78,12 @@ class Codec(dict):
         self.tokens = {i: token for token, i in self.ranks.items()}
 
     def __missing__(self, piece: str) -> bytes:
-        packed = np.array(merge_ranks(piece.encode(), self.ranks), "<u4").tobytes()
+        packed = self.older.get(piece)
+        if packed is None:
+            ids = merge_ranks(piece.encode(), self.ranks)
+            packed = struct.pack(f"<{len(ids)}I", *ids)
         if len(piece) <= CACHE_CHARS:
-            if len(self) >= CACHE_ENTRIES:
-                self.clear()
-            self[piece] = packed
+            self.keep(piece, packed)
         return packed
 
     def encode(self, text: str) -> bytes:
@@ -130,11 +130,23 @@ def read_ranks(folder: str | None = None, name: str = "byte_bpe_multi_50k.tiktok
     return (Path(folder or os.environ["TOKENIZER_DIR"]) / name).read_bytes()
 
 
+def round_trip(text: Column, rank_file: bytes) -> Column:
+    """Struct of each text's ids, as encode gives them, and of what decode makes of these ids."""
+
+    @arrow_udf("ids binary, decoded binary")
+    def both(texts: pa.Array) -> pa.Array:
+        run = codec(rank_file)
+        ids = [run.encode(t.as_py() or "") for t in texts]
+        decoded = pa.array(map(run.decode, ids), pa.binary())
+        return pa.StructArray.from_arrays([pa.array(ids, pa.binary()), decoded], ["ids", "decoded"])
+
+    return both(text)
+
+
 def encoded_documents(docs: DataFrame, rank_file: bytes) -> DataFrame:
     """Per document: doc_id, n_tokens, ids (packed) and decoded (the bytes the ids give back)."""
-    coded = docs.select("doc_id", encode(F.col("text"), rank_file).alias("ids"))
-    n_tokens = F.expr("CAST(octet_length(ids) DIV 4 AS BIGINT)").alias("n_tokens")
-    return coded.select("doc_id", n_tokens, "ids", decode(F.col("ids"), rank_file).alias("decoded"))
+    coded = docs.select("doc_id", round_trip(F.col("text"), rank_file).alias("coded")).select("doc_id", "coded.*")
+    return coded.select("doc_id", F.expr("CAST(octet_length(ids) DIV 4 AS BIGINT)").alias("n_tokens"), "ids", "decoded")
 
 
 def document_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:

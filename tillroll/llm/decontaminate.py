@@ -7,17 +7,18 @@ the item stands for one value of the document throughout.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from tillroll.llm.grams import mixed, runs
+from tillroll.llm.recent import Recent
 from tillroll.llm.storage import broadcast_if_small, staged
 
 WINDOW = 8
@@ -32,33 +33,36 @@ UNITS = frozenset(
     "pounds oz ounce ounces ml l litre litres liter liters gallon gallons s sec second seconds min minute minutes h hour "
     "hours day days week weeks month months year years cent cents dollar dollars euro euros percent degree degrees mph kmh".split()
 )
-_EDGE = regex.compile(r"^\P{L}*?(?=[\p{L}\p{N}])|(?<=[\p{L}\p{N}])[^\p{L}\p{N}]*$")
-_NUMBER = regex.compile(r"\p{N}+(?:[.,:/]\p{N}+)*")
+_MARKS = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~«»“”„‘’‚…–—·¿¡"
+_NUMBER = re.compile(r"\d+(?:[.,:/]\d+)*")
 _PLAIN, _NUMBER_KIND, _UNIT, _CAPITAL = range(4)
 _KIND, _END, _VALUE = np.uint64(61), np.uint64(63), np.uint64((1 << 61) - 1)
-CACHE_ENTRIES = 200_000
 
 
-class Codes(dict):
+class Codes(Recent):
     """For each chunk between white space: a 61-bit hash, its kind, and whether it ends a sentence."""
 
     def __missing__(self, chunk: str) -> int:
-        core = _EDGE.sub("", chunk)
-        if not any(x.isalnum() for x in core):
+        code = self.older.get(chunk)
+        if code is None:
+            code = self.code(chunk)
+        if len(chunk) <= 64:
+            self.keep(chunk, code)
+        return code
+
+    @staticmethod
+    def code(chunk: str) -> int:
+        core = chunk.strip(_MARKS)
+        if not core:
             return 0
         kind, word = _PLAIN, core.lower()
-        if _NUMBER.fullmatch(core):
+        if core[0].isdigit() and _NUMBER.fullmatch(core):
             kind = _NUMBER_KIND
         elif word in UNITS:
             kind = _UNIT
         elif core[0].isupper() and core[1:] == core[1:].lower():
             kind = _CAPITAL
-        code = xxh3_64_intdigest(word.encode()) >> 3 | kind << 61 | (chunk[-1] in ".!?:\"'”»)") << 63
-        if len(self) >= CACHE_ENTRIES:
-            self.clear()
-        if len(chunk) <= 64:
-            self[chunk] = code
-        return code
+        return xxh3_64_intdigest(word.encode()) >> 3 | kind << 61 | (chunk[-1] in ".!?:\"'”»)") << 63
 
 
 @lru_cache(maxsize=1)

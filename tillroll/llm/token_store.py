@@ -19,8 +19,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tillroll.llm.recent import Recent
 from tillroll.llm.storage import new_path
-from tillroll.llm.word_bpe import CACHE_BYTES, CACHE_ENTRIES, TEXTS, read_tokenizer
+from tillroll.llm.word_bpe import CACHE_BYTES, TEXTS, read_tokenizer
 
 MAGIC = b"DACS"
 _HEAD = struct.Struct("<4sIQQQ")  # magic, levels, bytes after this header, documents, tokens
@@ -98,7 +99,7 @@ def segments(content: bytes) -> Iterator[Segment]:
         yield segment
 
 
-class Encoder(dict):
+class Encoder(Recent):
     """The tokenizers library's ids for each chunk between white space, remembered.
 
     The tokenizer drops white space and joins nothing across it, so a text's
@@ -111,9 +112,7 @@ class Encoder(dict):
 
     def encode(self, texts: list[bytes], end_id: int) -> list[np.ndarray]:
         split = [t.split() for t in texts]
-        if len(self) > CACHE_ENTRIES:
-            self.clear()
-        new = list(set().union(*split) - self.keys())
+        new = self.absent(set().union(*split))
         for i in range(0, len(new), TOGETHER):
             part = new[i : i + TOGETHER]
             coded = self.tokenizer.encode_batch_fast([x.decode() for x in part], add_special_tokens=False)
@@ -145,11 +144,11 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_json: bytes, end_id: int
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         run = encoder(tokenizer_json)
         for batch in batches:
-            ids = []
             for i in range(0, len(batch), TEXTS):
-                ids += run.encode(batch["text"][i : i + TEXTS].cast(pa.binary()).fill_null(b"").to_pylist(), end_id)
-            segment = pack(batch["doc_id"].to_pylist(), [len(x) for x in ids], np.concatenate(ids))
-            yield pa.RecordBatch.from_arrays([pa.array([segment], pa.binary())], ["segment"])
+                part = batch.slice(i, TEXTS)
+                ids = run.encode(part["text"].cast(pa.binary()).fill_null(b"").to_pylist(), end_id)
+                segment = pack(part["doc_id"].to_pylist(), [len(x) for x in ids], np.concatenate(ids))
+                yield pa.RecordBatch.from_arrays([pa.array([segment], pa.binary())], ["segment"])
 
     ranges = docs.repartitionByRange(total // file_bytes + 1, F.col("doc_id").asc_nulls_first())
     ordered = ranges.sortWithinPartitions(F.col("doc_id").asc_nulls_first())

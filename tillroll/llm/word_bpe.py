@@ -15,10 +15,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
+from tillroll.llm.recent import Recent
+
 #: What the tokenizer's file keeps of a text; white space between is dropped.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
-#: Space-separated chunks a worker remembers, the longest it keeps, and how many merge together.
-CACHE_ENTRIES, CACHE_BYTES, TOGETHER = 200_000, 64, 50_000
+#: The longest chunk between white space that a worker remembers, and how many merge together.
+CACHE_BYTES, TOGETHER = 64, 50_000
 #: Texts whose words are held in memory at a time.
 TEXTS = 256
 _NO_RANK = np.int32(2**31 - 1)
@@ -47,7 +49,7 @@ class Counter:
         self.merged = np.array([vocab[a + b] for a, b in pairs], np.int32)
         special = [regex.escape(x["content"]) for x in spec["added_tokens"]]
         self.special = regex.compile("|".join(special) or r"(?!)")
-        self.seen: dict[bytes, int] = {}
+        self.seen = Recent()
 
     def merge(self, words: list[bytes]) -> np.ndarray:
         """Symbols that survive in each word.
@@ -108,9 +110,7 @@ class Counter:
 
     def count(self, texts: list[bytes]) -> list[int]:
         split = [t.split() for t in texts]
-        if len(self.seen) > CACHE_ENTRIES:
-            self.seen.clear()
-        new = list(set().union(*split) - self.seen.keys())
+        new = self.seen.absent(set().union(*split))
         for i in range(0, len(new), TOGETHER):
             part = new[i : i + TOGETHER]
             self.seen.update(zip(part, self.count_chunks(part).tolist()))
