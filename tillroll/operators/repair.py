@@ -55,8 +55,8 @@ def mark_rows(
     """Every raw row with its repaired values plus `reason` and `field`.
 
     Order of the checks: a blank subtotal ('no_subtotal'); a number field that
-    is not a numeral once apostrophes are removed ('bad_number', first failing
-    field); a product, category, order date or journal that is still blank
+    is not a numeral once apostrophes are removed, or does not fit its type
+    ('bad_number', first failing field); a product, category, order date or journal that is still blank
     after the fill ('nothing_above', first blank field). Rows dropped by the
     first two checks do not feed the fill. `reason` is null for kept rows.
     With `keep_number_text`, the cleaned number texts stay as `<field>_text`.
@@ -67,7 +67,8 @@ def mark_rows(
     if keep_number_text:
         df = df.withColumns({f"{c}_text": F.col(c) for c in NUMBER_COLUMNS})
 
-    bad = [(c, F.col(c).isNotNull() & ~is_numeral(c)) for c in NUMBER_COLUMNS]
+    fitted = {c: to_decimal(c, *t) for c, t in NUMBER_TYPES.items()} | {"quantity": truncated_int("quantity")}
+    bad = [(c, F.col(c).isNotNull() & (~is_numeral(c) | fitted[c].isNull())) for c in NUMBER_COLUMNS]
     first_bad = F.coalesce(*[F.when(cond, F.lit(c)) for c, cond in bad])
     early_reason = F.when(F.col("subtotal").isNull(), F.lit("no_subtotal")).when(
         first_bad.isNotNull(), F.lit("bad_number")

@@ -117,13 +117,9 @@ def customer_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def repeat_customer_rate(spark: SparkSession, root: str) -> DataFrame:
     """Share of each branch's monthly named customers who had bought before, anywhere."""
-    n = _named(spark, root).withColumn("yearmonth", yearmonth("date"))
+    n = _named(spark, root).filter(F.col("branch").isNotNull()).withColumn("yearmonth", yearmonth("date"))
     first = n.groupBy("customer_key").agg(F.min("yearmonth").alias("first_month"))
-    visits = (
-        n.filter(F.col("branch").isNotNull())
-        .select("branch", "yearmonth", "customer_key").distinct()
-        .join(first, "customer_key")
-    )
+    visits = n.select("branch", "yearmonth", "customer_key").distinct().join(first, "customer_key")
     return visits.groupBy("branch", "yearmonth").agg(
         F.count(F.lit(1)).alias("customers"),
         F.count_if(F.col("first_month") < F.col("yearmonth")).alias("returning"),
@@ -328,7 +324,7 @@ def top_products_per_branch_month(spark: SparkSession, root: str, k: int = 10) -
 def hourly_sales_heatmap(spark: SparkSession, root: str) -> DataFrame:
     """Sales by branch, weekday and hour of day, for staffing."""
     cur = base.current(spark, root).filter(F.col("branch").isNotNull())
-    ts = F.try_to_timestamp(F.col("order_ts"), F.lit("yyyy-MM-dd HH:mm:ss"))
+    ts = F.col("order_ts").try_cast("timestamp_ntz")
     ok = F.col("order_ts").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$") & ts.isNotNull()
     timed = cur.filter(ok).withColumn("_ts", ts)
     return timed.groupBy(
@@ -513,7 +509,8 @@ SELECT customer_key, min(date) AS first_date, max(date) AS last_date, count(*)::
 FROM named GROUP BY customer_key"""
 
 REPEAT_CUSTOMER_RATE_SQL = _CUR + """,
-firsts AS (SELECT customer_key, min(strftime(date, '%Y-%m')) AS first_month FROM named GROUP BY ALL),
+firsts AS (SELECT customer_key, min(strftime(date, '%Y-%m')) AS first_month FROM named
+           WHERE branch IS NOT NULL GROUP BY ALL),
 visits AS (SELECT DISTINCT branch, strftime(date, '%Y-%m') AS yearmonth, customer_key FROM named
            WHERE branch IS NOT NULL)
 SELECT branch, yearmonth, count(*)::BIGINT AS customers,

@@ -285,7 +285,7 @@ def quantity_truncation_impact(spark: SparkSession, root: str) -> DataFrame:
     raw_qty = F.coalesce(F.col("quantity_text").try_cast("decimal(14,3)"), F.lit(0).cast("decimal(14,3)"))
     m = marked.withColumn("raw_qty", raw_qty)
     return m.groupBy("export_id").agg(
-        F.count_if(F.col("raw_qty") != F.floor("raw_qty")).alias("fractional_lines"),
+        F.count_if(F.col("quantity_text").rlike(r"\.[0-9]*[1-9]")).alias("fractional_lines"),
         F.sum(F.col("raw_qty") - F.col("quantity")).cast("decimal(24,3)").alias("quantity_lost"),
         F.count_if((F.col("raw_qty") > -1) & (F.col("raw_qty") < 0)).alias("zeroed_returns"),
     )
@@ -330,7 +330,7 @@ def data_quality_scorecard(spark: SparkSession, root: str) -> DataFrame:
         F.count_if(F.col("reason") == "no_subtotal").alias("no_subtotal"),
         F.count_if(F.col("reason") == "bad_number").alias("bad_number"),
         F.count_if(F.col("reason") == "nothing_above").alias("nothing_above"),
-    ).persist()
+    )
     mismatches = reconcile_totals(raw, per_order.filter(F.col("lines_subtotal").isNotNull()).select(
         "export_id", "order_id", "lines_subtotal"
     ))
@@ -527,11 +527,11 @@ NULL_TOKEN_USAGE_SQL = "SELECT export_id, column_name, token, count(*)::BIGINT A
 
 QUANTITY_TRUNCATION_IMPACT_SQL = REPAIRED_SQL_CTE + """,
 q AS (
-  SELECT r.export_id, r.quantity,
+  SELECT r.export_id, r.quantity, m.quantity_text,
     COALESCE(TRY_CAST(m.quantity_text AS DECIMAL(14,3)), 0) AS raw_qty
   FROM repaired r JOIN marked m ON m.export_id = r.export_id AND m.row_no = r.row_no
 )
-SELECT export_id, count(*) FILTER (WHERE raw_qty <> floor(raw_qty))::BIGINT AS fractional_lines,
+SELECT export_id, count(*) FILTER (WHERE regexp_matches(quantity_text, '\\.[0-9]*[1-9]'))::BIGINT AS fractional_lines,
   sum(raw_qty - quantity)::DECIMAL(24,3) AS quantity_lost,
   count(*) FILTER (WHERE raw_qty > -1 AND raw_qty < 0)::BIGINT AS zeroed_returns
 FROM q GROUP BY export_id"""
