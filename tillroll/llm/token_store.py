@@ -99,6 +99,18 @@ def segments(content: bytes) -> Iterator[Segment]:
         yield segment
 
 
+def _parts(chunk: bytes) -> tuple[bytes, ...]:
+    """A chunk in lower case, without a comma or full stop after its last letter, and that mark.
+
+    The tokenizer lowers case and cuts there itself, but reads its special
+    strings before it does.
+    """
+    if b"<" in chunk:
+        return (chunk,)
+    chunk = chunk.lower()
+    return (chunk[:-1], chunk[-1:]) if chunk[-1:] in b",." and chunk[-2:-1].isalnum() else (chunk,)
+
+
 class Encoder(Recent):
     """The tokenizers library's ids for each chunk between white space, remembered.
 
@@ -112,16 +124,18 @@ class Encoder(Recent):
 
     def encode(self, texts: list[bytes], end_id: int) -> list[np.ndarray]:
         split = [t.split() for t in texts]
-        new = self.absent(set().union(*split))
-        for i in range(0, len(new), TOGETHER):
-            part = new[i : i + TOGETHER]
+        new = {chunk: _parts(chunk) for chunk in self.absent(set().union(*split))}
+        cores = list({x for parts in new.values() for x in parts} - self.keys())
+        for i in range(0, len(cores), TOGETHER):
+            part = cores[i : i + TOGETHER]
             coded = self.tokenizer.encode_batch_fast([x.decode() for x in part], add_special_tokens=False)
-            self.update((chunk, np.array(code.ids, "<u4").tobytes()) for chunk, code in zip(part, coded))
+            self.update((core, struct.pack(f"<{len(code)}I", *code.ids)) for core, code in zip(part, coded))
+        self.update((chunk, b"".join(map(self.__getitem__, parts))) for chunk, parts in new.items())
         end = np.array([end_id], "<u4").tobytes()
         out = [np.frombuffer(b"".join([*map(self.__getitem__, chunks), end]), "<u4") for chunks in split]
-        for chunk in new:
+        for chunk in [*new, *cores]:
             if len(chunk) > CACHE_BYTES:
-                del self[chunk]
+                self.pop(chunk, None)
         return out
 
 
