@@ -10,27 +10,28 @@ from __future__ import annotations
 
 import struct
 from collections.abc import Iterator
-from functools import lru_cache
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tillroll.llm.recent import Recent
 from tillroll.llm.storage import new_path
-from tillroll.llm.word_bpe import CACHE_BYTES, TEXTS, read_tokenizer
+from tillroll.llm.word_bpe import TEXTS, read_tokenizer
 
 MAGIC = b"DACS"
 _HEAD = struct.Struct("<4sIQQQ")  # magic, levels, bytes after this header, documents, tokens
 _BLOCK = 512
-#: Chunks the library encodes in one call, as its results take about a kilobyte each.
+#: Distinct chunks the library encodes in one call.
 TOGETHER = 10_000
+#: Texts whose chunks are encoded together, each distinct one once.
+GATHERED_BYTES = 64 << 20
 
 
-def pack(doc_ids: list[int | None], sizes: list[int], ids: np.ndarray) -> bytes:
+def pack(doc_ids: list[int | None], sizes: np.ndarray, ids: np.ndarray) -> bytes:
     """One segment: the documents' ids and sizes, then the levels of their tokens' ids."""
     known = np.array([x is not None for x in doc_ids], np.uint8)
     parts = [np.array([x or 0 for x in doc_ids], "<i8").tobytes(), np.array(sizes, "<u8").tobytes(), known.tobytes()]
@@ -99,50 +100,77 @@ def segments(content: bytes) -> Iterator[Segment]:
         yield segment
 
 
-def _parts(chunk: bytes) -> tuple[bytes, ...]:
-    """A chunk in lower case, without a comma or full stop after its last letter, and that mark.
+def distinct_chunks(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """Texts cut at white space: each text's first chunk (one more at the end), each chunk's code, and the chunks by code.
 
-    The tokenizer lowers case and cuts there itself, but reads its special
-    strings before it does.
+    Chunks that the tokenizer reads alike share a code: it lowers case, and cuts
+    a comma or full stop from the letter before it. Its special strings are read
+    before that, so a chunk with "<" keeps its case.
     """
-    if b"<" in chunk:
-        return (chunk,)
-    chunk = chunk.lower()
-    return (chunk[:-1], chunk[-1:]) if chunk[-1:] in b",." and chunk[-2:-1].isalnum() else (chunk,)
-
-
-class Encoder(Recent):
-    """The tokenizers library's ids for each chunk between white space, remembered.
-
-    The tokenizer drops white space and joins nothing across it, so a text's
-    ids are those of its chunks in order.
+    texts = pc.replace_substring_regex(texts, r"([0-9A-Za-z])([,.])(\s|$)", r"\1 \2\3")
+    split = pc.ascii_split_whitespace(texts)
+    spelled = split.flatten().dictionary_encode()
+    chunks = spelled.dictionary
+    alike = pc.if_else(pc.match_substring(chunks, "<"), chunks, pc.ascii_lower(chunks)).dictionary_encode()
+    codes = alike.indices.to_numpy()[spelled.indices.to_numpy()]
+    return split.offsets.to_numpy() - split.offsets[0].as_py(), codes, alike.dictionary
+
+
+def encode_chunks(tokenizer: Tokenizer, chunks: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ids of all chunks in one row, with each chunk's first place in it and its number of ids.
+
+    The tokenizer drops white space and joins nothing across it, so many chunks
+    are encoded as one text. A chunk of plain letters is one word, which stops at
+    the first id that ends a word; for the others, the offsets say which chunk an
+    id belongs to.
     """
-
-    def __init__(self, tokenizer_json: bytes):
-        super().__init__()
-        self.tokenizer = Tokenizer.from_buffer(tokenizer_json)
-
-    def encode(self, texts: list[bytes], end_id: int) -> list[np.ndarray]:
-        split = [t.split() for t in texts]
-        new = {chunk: _parts(chunk) for chunk in self.absent(set().union(*split))}
-        cores = list({x for parts in new.values() for x in parts} - self.keys())
-        for i in range(0, len(cores), TOGETHER):
-            part = cores[i : i + TOGETHER]
-            coded = self.tokenizer.encode_batch_fast([x.decode() for x in part], add_special_tokens=False)
-            self.update((core, struct.pack(f"<{len(code)}I", *code.ids)) for core, code in zip(part, coded))
-        self.update((chunk, b"".join(map(self.__getitem__, parts))) for chunk, parts in new.items())
-        end = np.array([end_id], "<u4").tobytes()
-        out = [np.frombuffer(b"".join([*map(self.__getitem__, chunks), end]), "<u4") for chunks in split]
-        for chunk in [*new, *cores]:
-            if len(chunk) > CACHE_BYTES:
-                self.pop(chunk, None)
-        return out
-
-
-@lru_cache(maxsize=2)
-def encoder(tokenizer_json: bytes) -> Encoder:
-    """A worker keeps its encoder, and so what it has seen, from task to task."""
-    return Encoder(tokenizer_json)
+    ends_word = np.zeros(tokenizer.get_vocab_size(), bool)
+    ends_word[[i for token, i in tokenizer.get_vocab().items() if token.endswith(tokenizer.model.end_of_word_suffix)]] = True
+    is_word = pc.match_substring_regex(chunks, "^[a-z]+$")
+    words, others = chunks.filter(is_word), chunks.filter(pc.invert(is_word))
+    ids, counts = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
+    for i in range(0, len(words), TOGETHER):
+        text = " ".join(words[i : i + TOGETHER].to_pylist())
+        (coded,) = tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        ids.append(np.array(coded.ids, np.uint32))
+        counts.append(np.diff(np.flatnonzero(ends_word[ids[-1]]), prepend=-1))
+    for i in range(0, len(others), TOGETHER):
+        part = others[i : i + TOGETHER].to_pylist()
+        (coded,) = tokenizer.encode_batch([" ".join(part)], add_special_tokens=False)
+        starts = np.cumsum([0, *(len(x) + 1 for x in part)])
+        first = np.fromiter((start for start, _ in coded.offsets), np.int64, len(coded))
+        ids.append(np.array(coded.ids, np.uint32))
+        counts.append(np.bincount(np.searchsorted(starts, first, "right") - 1, minlength=len(part)))
+    order = np.argsort(~is_word.to_numpy(zero_copy_only=False), kind="stable")
+    lengths, places, count = np.zeros(len(chunks), np.int64), np.zeros(len(chunks), np.int64), np.concatenate(counts)
+    lengths[order], places[order] = count, np.cumsum(count) - count
+    return np.concatenate(ids), places, lengths
+
+
+def encode_texts(tokenizer: Tokenizer, texts: pa.Array, end_id: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each TEXTS texts in turn: their numbers of ids, and these ids, with end_id after each text."""
+    bounds, codes, chunks = distinct_chunks(texts)
+    ids, places, lengths = encode_chunks(tokenizer, chunks)
+    for i in range(0, len(texts), TEXTS):
+        bound = bounds[i : i + TEXTS + 1]
+        code = codes[bound[0] : bound[-1]]
+        ends = np.concatenate(([0], np.cumsum(lengths[code])))
+        found = ids[np.repeat(places[code] - ends[:-1], lengths[code]) + np.arange(ends[-1])]
+        stops = ends[bound[1:] - bound[0]]
+        yield np.diff(stops, prepend=0) + 1, np.insert(found, stops, end_id)
+
+
+def gathered(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    """The same rows in tables of about `size` bytes; a larger batch stays whole."""
+    held, held_bytes = [], 0
+    for batch in batches:
+        held.append(batch)
+        held_bytes += batch.nbytes
+        if held_bytes >= size:
+            yield pa.Table.from_batches(held)
+            held, held_bytes = [], 0
+    if held:
+        yield pa.Table.from_batches(held)
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer_json: bytes, end_id: int = 2, file_bytes: int = 48 << 20) -> None:
@@ -156,12 +184,12 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_json: bytes, end_id: int
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        run = encoder(tokenizer_json)
-        for batch in batches:
-            for i in range(0, len(batch), TEXTS):
-                part = batch.slice(i, TEXTS)
-                ids = run.encode(part["text"].cast(pa.binary()).fill_null(b"").to_pylist(), end_id)
-                segment = pack(part["doc_id"].to_pylist(), [len(x) for x in ids], np.concatenate(ids))
+        tokenizer = Tokenizer.from_buffer(tokenizer_json)
+        for table in gathered(batches, GATHERED_BYTES):
+            texts, at = pc.fill_null(table["text"], "").combine_chunks(), 0
+            for sizes, ids in encode_texts(tokenizer, texts, end_id):
+                segment = pack(table["doc_id"].slice(at, len(sizes)).to_pylist(), sizes, ids)
+                at += len(sizes)
                 yield pa.RecordBatch.from_arrays([pa.array([segment], pa.binary())], ["segment"])
 
     ranges = docs.repartitionByRange(total // file_bytes + 1, F.col("doc_id").asc_nulls_first())
