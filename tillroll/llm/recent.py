@@ -9,7 +9,7 @@ class Recent(dict):
     """A dict that sheds the entries not used since it was last full."""
 
     #: Entries in use before the others are shed; as many older ones are kept.
-    limit = 200_000
+    limit = 50_000
 
     def __init__(self) -> None:
         super().__init__()

@@ -28,7 +28,7 @@ _BLOCK = 512
 #: Distinct chunks the library encodes in one call.
 TOGETHER = 10_000
 #: Texts whose chunks are encoded together, each distinct one once.
-GATHERED_BYTES = 64 << 20
+GATHERED_BYTES = 16 << 20
 
 
 def pack(doc_ids: list[int | None], sizes: np.ndarray, ids: np.ndarray) -> bytes:
@@ -191,6 +191,9 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_json: bytes, end_id: int
                 segment = pack(table["doc_id"].slice(at, len(sizes)).to_pylist(), sizes, ids)
                 at += len(sizes)
                 yield pa.RecordBatch.from_arrays([pa.array([segment], pa.binary())], ["segment"])
+            # The worker lives on beside other tasks, which need the memory.
+            del table, texts
+            pa.default_memory_pool().release_unused()
 
     ranges = docs.repartitionByRange(total // file_bytes + 1, F.col("doc_id").asc_nulls_first())
     ordered = ranges.sortWithinPartitions(F.col("doc_id").asc_nulls_first())
