@@ -8,7 +8,7 @@ from decimal import Decimal
 import duckdb
 import pytest
 
-TABLES = ("pos_export_rows", "pos_uploads", "product_catalog", "branch_targets")
+TABLES = ("pos_export_rows", "pos_uploads", "pos_payment_amounts", "product_catalog", "branch_targets")
 
 
 def data_root(scale: str = "sf0.01") -> str:

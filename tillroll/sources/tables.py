@@ -35,3 +35,8 @@ def product_catalog(spark: SparkSession, root: str) -> DataFrame:
 
 def branch_targets(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "branch_targets")
+
+
+def payment_amounts(spark: SparkSession, root: str) -> DataFrame:
+    """Amount paid, as text, on each export row that records a payment."""
+    return read_table(spark, root, "pos_payment_amounts").select("export_id", "row_no", "amount")
