@@ -9,26 +9,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.llm import byte_bpe, decontaminate, host_quality, near_duplicates
-from tillroll.llm.storage import staged
+from tillroll.llm.storage import small_batches, staged
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that fail the quality rules."""
+    small_batches(spark)
     return host_quality.keep_good(docs)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each near-duplicate group."""
+    small_batches(spark)
     return near_duplicates.keep_one_per_group(docs)
 
 
 def clean_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
+    small_batches(spark)
     return decontaminate.drop_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
 
 
 def tokenized_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode each document, with digests that show the round trip."""
+    small_batches(spark)
     return byte_bpe.encoded_documents(docs, byte_bpe.read_ranks())
 
 

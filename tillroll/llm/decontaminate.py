@@ -93,8 +93,12 @@ def template_windows(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarr
 
 
 def _found_windows(text: str | None, chosen: np.ndarray | None = None) -> list[dict]:
+    """Windows of a text; chosen is a packed bit for each leading part of a hash, set where items have windows."""
     windows, values, slots = template_windows(text)
-    at = np.arange(len(windows)) if chosen is None else np.flatnonzero(chosen[windows >> np.uint64(64 - FILTER_BITS)])
+    at = np.arange(len(windows))
+    if chosen is not None:
+        part = (windows >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
+        at = np.flatnonzero(chosen[part >> 3] >> (7 - (part & 7)) & 1)
     values = values.astype(np.int64)
     return [
         {"at": i, "hash": h, "values": values[i : i + WINDOW][slots[i : i + WINDOW]].tolist()}
@@ -107,11 +111,10 @@ def windows_of(rows: DataFrame, key: str, chosen: np.ndarray | None = None) -> D
     kinds = pa.struct([("at", pa.int64()), ("hash", pa.int64()), ("values", pa.list_(pa.int64()))])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = None if chosen is None else np.unpackbits(chosen).astype(bool)
         for batch in batches:
             for first in range(0, len(batch), 256):
                 part = batch.slice(first, 256)
-                found = [_found_windows(x.as_py(), bits) for x in part["text"]]
+                found = [_found_windows(x.as_py(), chosen) for x in part["text"]]
                 owner = np.repeat(np.arange(len(part)), [len(x) for x in found])
                 flat = pa.array([y for x in found for y in x], kinds)
                 yield pa.RecordBatch.from_arrays(

@@ -30,6 +30,17 @@ def new_path(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+def small_batches(spark: SparkSession, rows: int = 1000) -> None:
+    """Hand Python tasks that many texts at a time, unless the session sets its own number.
+
+    Spark's default of 10,000 whole texts takes much memory outside the heap,
+    in the executor and in each of its Python workers.
+    """
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, rows)
+
+
 def staged(df: DataFrame, name: str) -> DataFrame:
     """Write df once to the shared folder and return the stored table.
 
