@@ -41,10 +41,14 @@ def texts(df) -> dict:
     return {r.doc_id: r.text or "" for r in df.select("doc_id", "text").collect()}
 
 
+def tiktoken_peer(ranks: bytes) -> tiktoken.Encoding:
+    table = {b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
+    return tiktoken.Encoding("peer", pat_str=byte_bpe.SPLIT.pattern, mergeable_ranks=table, special_tokens={})
+
+
 def test_byte_bpe_equals_tiktoken(odd, empty):
     ranks = byte_bpe.read_ranks()
-    table = {b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
-    peer = tiktoken.Encoding("peer", pat_str=byte_bpe.SPLIT.pattern, mergeable_ranks=table, special_tokens={})
+    peer = tiktoken_peer(ranks)
     known = texts(odd)
     rows = byte_bpe.encoded_documents(odd, ranks).collect()
     assert len(rows) == len(known)
@@ -54,6 +58,15 @@ def test_byte_bpe_equals_tiktoken(odd, empty):
     assert byte_bpe.encoded_documents(empty, ranks).count() == 0
 
 
+def test_pre_tokens_of_every_length_equal_tiktoken():
+    ranks = byte_bpe.read_ranks()
+    peer, run = tiktoken_peer(ranks), byte_bpe.Codec(ranks)
+    letters = "".join(np.random.default_rng(6).choice(list("etaoinshr"), 1100))
+    for n in range(1, 1101):
+        for text in (letters[:n], "a" * n, "漢" * (n // 3)):
+            assert np.frombuffer(run.encode(text), "<u4").tolist() == peer.encode_ordinary(text), (n, text[:1])
+
+
 def test_word_counts_and_files_equal_the_tokenizers_library(spark, odd, empty, tmp_path):
     spec = word_bpe.read_tokenizer()
     peer, known = Tokenizer.from_buffer(spec), texts(odd)

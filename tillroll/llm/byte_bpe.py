@@ -39,13 +39,12 @@ def merge_ranks(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     if whole is not None:
         return [whole]
     n, rank = len(piece), ranks.get
-    leaves = [rank(piece[i : i + 2], _NO_RANK) << 32 | i for i in range(n - 1)]
+    leaves = [*(rank(piece[i : i + 2], _NO_RANK) << 32 | i for i in range(n - 1)), _NO_PAIR]
     levels = [leaves]
     while len(levels[-1]) > FAN:
         below = levels[-1]
         levels.append([min(below[i : i + FAN]) for i in range(0, len(below), FAN)])
     root = levels[-1]
-    leaves.append(_NO_PAIR)
     after, before = list(range(1, n + 2)), list(range(-1, n))
     while (best := min(root)) < _NO_PAIR:
         start = best & 0xFFFFFFFF
