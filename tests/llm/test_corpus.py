@@ -11,6 +11,7 @@ from zlib import crc32
 import numpy as np
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -178,6 +179,22 @@ def test_language_model_beats_add_one_on_held_out_texts(spark, empty):
     assert pitman_yor.score_texts(docs.limit(0)).count() == 0
 
 
+def test_language_model_knows_the_word_before(spark):
+    rng, words = np.random.default_rng(8), [f"w{i}" for i in range(50)]
+    # Each word is followed by the next one, so only the order tells a text from its shuffled words.
+    made = [[words[(int(start) + k) % 50] for k in range(30)] for start in rng.integers(0, 50, 300)]
+    rows = [(i, " ".join(x), i % 5 == 0) for i, x in enumerate(made)]
+    rows += [(1000 + i, " ".join(rng.permutation(made[i])), True) for i in range(0, 300, 5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")
+    scores = {r.doc_id: r.score for r in pitman_yor.score_texts(docs).collect()}
+    assert all(scores[i] > scores[1000 + i] + 10 for i in range(0, 300, 5))
+    # After "a", the texts hold each known word, the end, and one new word: all that can follow.
+    few = [(1, "a b a c", False), (2, "a a b c", True), (3, "c c a", True), (4, "a new", True)]
+    chances, _, _ = pitman_yor.fit(spark.createDataFrame(few, "doc_id long, text string, held_out boolean"))
+    after = chances.where(chances.before == F.xxhash64(F.lit(b"a"))).agg(F.count("*"), F.sum(F.pow(10.0, "pair_score"))).first()
+    assert after[0] == 5 and after[1] == pytest.approx(1)
+
+
 def test_archives(spark, tmp_path):
     pages = [(3, "http://a/", "same\r\n\r\nbody"), (1, "http://b/ c", "same\r\n\r\nbody"), (2, None, None), (4, "u", ""), (None, "u", "é")]
     warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), f"{tmp_path}/warc")
