@@ -155,6 +155,14 @@ def test_changed_numbers_and_names_still_leak(spark, odd, empty):
     assert decontaminate.find_leaks(empty, bench).count() == 0
 
 
+def test_short_items_leak_into_longer_documents(spark):
+    texts = ["Many pupils know this one. What is the capital of France? It is an old city.", "It is the capital of a large and old country."]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    bench = spark.createDataFrame([(1, "What is the capital of France?"), (2, "Name this old river")], "item_id long, text string")
+    found = decontaminate.find_leaks(docs, bench).collect()
+    assert [(r.doc_id, r.item_id, r.coverage, r.first_word, r.changed) for r in found] == [(0, 1, 1.0, 5, False)]
+
+
 def test_licenses(spark, odd, empty):
     found = {r.doc_id: r for r in license_scan.scan(odd).collect()}
     assert len(found) == 2 * len(ODD_TEXTS)

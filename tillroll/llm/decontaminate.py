@@ -71,11 +71,11 @@ def codes() -> Codes:
     return Codes()
 
 
-def template_windows(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The window hashes of a text, its values, and which of its words are placeholders.
+def template_windows(text: str | None, lengths: list[int] | None = None) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """For each window length: the length, the window hashes, the values of the text's words, and which are placeholders.
 
-    A capitalised word within a sentence is a name. A text with fewer words
-    than a window is one window of all its words.
+    Without lengths, a text with fewer words than a window is one window of all
+    its words. A capitalised word within a sentence is a name.
     """
     chunks = (text or "").split()
     found = np.fromiter(map(codes().__getitem__, chunks), np.uint64, len(chunks))
@@ -84,44 +84,47 @@ def template_windows(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarr
     begins = np.ones(len(found), bool)
     begins[1:] = found[:-1] >> _END == 1
     slots = (kinds != _PLAIN) & ~((kinds == _CAPITAL) & begins)
-    length = min(WINDOW, len(found)) or 1
-    windows = runs(np.where(slots, kinds, values), length)
-    if slots.any():
-        filled = np.convolve(slots, np.ones(length, int), "valid")
-        windows = np.where(length - filled < MIN_PLAIN, runs(values, length), windows)
-    return mixed(windows ^ np.uint64(length)), values, slots
+    for length in lengths or [min(WINDOW, len(found))]:
+        if 0 < length <= len(found):
+            windows = runs(np.where(slots, kinds, values), length)
+            if slots.any():
+                filled = np.convolve(slots, np.ones(length, int), "valid")
+                windows = np.where(length - filled < MIN_PLAIN, runs(values, length), windows)
+            yield length, mixed(windows ^ np.uint64(length)), values, slots
 
 
-def _found_windows(text: str | None, chosen: np.ndarray | None = None) -> list[dict]:
+def _found_windows(text: str | None, chosen: np.ndarray | None = None, lengths: list[int] | None = None) -> list[dict]:
     """Windows of a text; chosen is a packed bit for each leading part of a hash, set where items have windows."""
-    windows, values, slots = template_windows(text)
-    at = np.arange(len(windows))
-    if chosen is not None:
-        part = (windows >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
-        at = np.flatnonzero(chosen[part >> 3] >> (7 - (part & 7)) & 1)
-    values = values.astype(np.int64)
-    return [
-        {"at": i, "hash": h, "values": values[i : i + WINDOW][slots[i : i + WINDOW]].tolist()}
-        for i, h in zip(at.tolist(), windows[at].view(np.int64).tolist())
-    ]
-
-
-def windows_of(rows: DataFrame, key: str, chosen: np.ndarray | None = None) -> DataFrame:
-    """Windows of each text as (key, n_windows, at, hash, values); only those the filter lets through."""
-    kinds = pa.struct([("at", pa.int64()), ("hash", pa.int64()), ("values", pa.list_(pa.int64()))])
+    found = []
+    for length, windows, values, slots in template_windows(text, lengths):
+        at = np.arange(len(windows))
+        if chosen is not None:
+            part = (windows >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
+            at = np.flatnonzero(chosen[part >> 3] >> (7 - (part & 7)) & 1)
+        values = values.astype(np.int64)
+        found += [
+            {"at": i, "hash": h, "length": length, "values": values[i : i + length][slots[i : i + length]].tolist()}
+            for i, h in zip(at.tolist(), windows[at].view(np.int64).tolist())
+        ]
+    return found
+
+
+def windows_of(rows: DataFrame, key: str, chosen: np.ndarray | None = None, lengths: list[int] | None = None) -> DataFrame:
+    """Windows of each text as (key, at, hash, length, values); only those the filter lets through."""
+    kinds = pa.struct([("at", pa.int64()), ("hash", pa.int64()), ("length", pa.int64()), ("values", pa.list_(pa.int64()))])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first in range(0, len(batch), 256):
                 part = batch.slice(first, 256)
-                found = [_found_windows(x.as_py(), chosen) for x in part["text"]]
+                found = [_found_windows(x.as_py(), chosen, lengths) for x in part["text"]]
                 owner = np.repeat(np.arange(len(part)), [len(x) for x in found])
                 flat = pa.array([y for x in found for y in x], kinds)
                 yield pa.RecordBatch.from_arrays(
-                    [part[key].take(pa.array(owner, pa.int64())), *flat.flatten()], [key, "at", "hash", "values"]
+                    [part[key].take(pa.array(owner, pa.int64())), *flat.flatten()], [key, "at", "hash", "length", "values"]
                 )
 
-    return rows.select(key, "text").mapInArrow(cut, f"{key} long, at long, hash long, values array<long>")
+    return rows.select(key, "text").mapInArrow(cut, f"{key} long, at long, hash long, length long, values array<long>")
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -137,9 +140,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     bucket = F.shiftrightunsigned("hash", 64 - FILTER_BITS)
     marks = np.zeros(1 << FILTER_BITS, np.uint8)
     marks[items.select(bucket.alias("x")).distinct().toPandas()["x"].to_numpy(np.int64)] = 1
-    found = windows_of(docs.where("doc_id IS NOT NULL"), "doc_id", np.packbits(marks))
+    # Items shorter than a window are one window of their own length, so documents are cut to these lengths too.
+    lengths = [x["length"] for x in items.select("length").distinct().collect()]
+    found = windows_of(docs.where("doc_id IS NOT NULL"), "doc_id", np.packbits(marks), lengths or [WINDOW]).drop("length")
     sizes = items.groupBy("item_id").agg(F.countDistinct("at").alias("n_windows"))
-    known = items.withColumnsRenamed({"at": "item_at", "values": "item_values"}).join(sizes, "item_id")
+    known = items.drop("length").withColumnsRenamed({"at": "item_at", "values": "item_values"}).join(sizes, "item_id")
     pairs = found.join(broadcast_if_small(staged(known, "windows"), 120), "hash")
     pairs = pairs.where(F.size("values") == F.size("item_values"))
     diagonals = pairs.groupBy("doc_id", "item_id", "n_windows", (F.col("at") - F.col("item_at")).alias("diagonal")).agg(
