@@ -163,6 +163,15 @@ def test_short_items_leak_into_longer_documents(spark):
     assert [(r.doc_id, r.item_id, r.coverage, r.first_word, r.changed) for r in found] == [(0, 1, 1.0, 5, False)]
 
 
+def test_changed_names_that_begin_sentences_still_leak(spark):
+    item = "Tom has 5 apples. Tom eats 2 apples. Tom buys 4 pears."
+    texts = [item, item.replace("Tom", "Ann"), item.replace("Tom", "Ann", 2), "Paris is the capital of France."]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    bench = spark.createDataFrame([(1, item), (2, "What is the capital of France?")], "item_id long, text string")
+    found = {(r.doc_id, r.item_id): (r.coverage, r.changed) for r in decontaminate.find_leaks(docs, bench).collect()}
+    assert found == {(0, 1): (1.0, False), (1, 1): (1.0, True)}
+
+
 def test_licenses(spark, odd, empty):
     found = {r.doc_id: r for r in license_scan.scan(odd).collect()}
     assert len(found) == 2 * len(ODD_TEXTS)

@@ -33,6 +33,12 @@ UNITS = frozenset(
     "pounds oz ounce ounces ml l litre litres liter liters gallon gallons s sec second seconds min minute minutes h hour "
     "hours day days week weeks month months year years cent cents dollar dollars euro euros percent degree degrees mph kmh".split()
 )
+#: Words that are capitalised only for their place in a sentence, not as names.
+OPENERS = frozenset(
+    "a an the this that these those i he she it we you they his her its our your their my if when while after before as at by for "
+    "from in of on to with and but or so then what who whose which where why how is are was were do does did can could will would "
+    "there each every all some no not".split()
+)
 _MARKS = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~«»“”„‘’‚…–—·¿¡"
 _NUMBER = re.compile(r"\d+(?:[.,:/]\d+)*")
 _PLAIN, _NUMBER_KIND, _UNIT, _CAPITAL = range(4)
@@ -60,7 +66,7 @@ class Codes(Recent):
             kind = _NUMBER_KIND
         elif word in UNITS:
             kind = _UNIT
-        elif core[0].isupper() and core[1:] == core[1:].lower():
+        elif core[0].isupper() and core[1:] == core[1:].lower() and word not in OPENERS:
             kind = _CAPITAL
         return xxh3_64_intdigest(word.encode()) >> 3 | kind << 61 | (chunk[-1] in ".!?:\"'”»)") << 63
 
@@ -71,11 +77,13 @@ def codes() -> Codes:
     return Codes()
 
 
-def template_windows(text: str | None, lengths: list[int] | None = None) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """For each window length: the length, the window hashes, the values of the text's words, and which are placeholders.
+def template_windows(text: str | None, lengths: list[int] | None = None) -> Iterator[tuple]:
+    """For each window length, once or twice: length, loose, window starts, their hashes, all values, which are placeholders.
 
     Without lengths, a text with fewer words than a window is one window of all
-    its words. A capitalised word within a sentence is a name.
+    its words. A capitalised word within a sentence is a name; one that begins a
+    sentence may be, so windows with such words have a second, loose hash in
+    which these are placeholders too.
     """
     chunks = (text or "").split()
     found = np.fromiter(map(codes().__getitem__, chunks), np.uint64, len(chunks))
@@ -83,35 +91,41 @@ def template_windows(text: str | None, lengths: list[int] | None = None) -> Iter
     values, kinds = found & _VALUE, found >> _KIND & np.uint64(3)
     begins = np.ones(len(found), bool)
     begins[1:] = found[:-1] >> _END == 1
-    slots = (kinds != _PLAIN) & ~((kinds == _CAPITAL) & begins)
+    first = (kinds == _CAPITAL) & begins
     for length in lengths or [min(WINDOW, len(found))]:
-        if 0 < length <= len(found):
+        if not 0 < length <= len(found):
+            continue
+        for loose, slots in enumerate([kinds != _PLAIN] if not first.any() else [(kinds != _PLAIN) & ~first, kinds != _PLAIN]):
             windows = runs(np.where(slots, kinds, values), length)
+            at = np.arange(len(windows))
             if slots.any():
-                filled = np.convolve(slots, np.ones(length, int), "valid")
-                windows = np.where(length - filled < MIN_PLAIN, runs(values, length), windows)
-            yield length, mixed(windows ^ np.uint64(length)), values, slots
+                vague = length - np.convolve(slots, np.ones(length, int), "valid") < MIN_PLAIN
+                if loose:
+                    at = np.flatnonzero(~vague & (np.convolve(first, np.ones(length, int), "valid") > 0))
+                else:
+                    windows = np.where(vague, runs(values, length), windows)
+            yield length, bool(loose), at, mixed(windows[at] ^ np.uint64(length)), values, slots
 
 
 def _found_windows(text: str | None, chosen: np.ndarray | None = None, lengths: list[int] | None = None) -> list[dict]:
     """Windows of a text; chosen is a packed bit for each leading part of a hash, set where items have windows."""
     found = []
-    for length, windows, values, slots in template_windows(text, lengths):
-        at = np.arange(len(windows))
+    for length, loose, at, windows, values, slots in template_windows(text, lengths):
         if chosen is not None:
             part = (windows >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
-            at = np.flatnonzero(chosen[part >> 3] >> (7 - (part & 7)) & 1)
+            hit = np.flatnonzero(chosen[part >> 3] >> (7 - (part & 7)) & 1)
+            at, windows = at[hit], windows[hit]
         values = values.astype(np.int64)
         found += [
-            {"at": i, "hash": h, "length": length, "values": values[i : i + length][slots[i : i + length]].tolist()}
-            for i, h in zip(at.tolist(), windows[at].view(np.int64).tolist())
+            {"at": i, "hash": h, "length": length, "loose": loose, "values": values[i : i + length][slots[i : i + length]].tolist()}
+            for i, h in zip(at.tolist(), windows.view(np.int64).tolist())
         ]
     return found
 
 
 def windows_of(rows: DataFrame, key: str, chosen: np.ndarray | None = None, lengths: list[int] | None = None) -> DataFrame:
-    """Windows of each text as (key, at, hash, length, values); only those the filter lets through."""
-    kinds = pa.struct([("at", pa.int64()), ("hash", pa.int64()), ("length", pa.int64()), ("values", pa.list_(pa.int64()))])
+    """Windows of each text as (key, at, hash, length, loose, values); only those the filter lets through."""
+    kinds = pa.struct({"at": pa.int64(), "hash": pa.int64(), "length": pa.int64(), "loose": pa.bool_(), "values": pa.list_(pa.int64())}.items())
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -121,10 +135,10 @@ def windows_of(rows: DataFrame, key: str, chosen: np.ndarray | None = None, leng
                 owner = np.repeat(np.arange(len(part)), [len(x) for x in found])
                 flat = pa.array([y for x in found for y in x], kinds)
                 yield pa.RecordBatch.from_arrays(
-                    [part[key].take(pa.array(owner, pa.int64())), *flat.flatten()], [key, "at", "hash", "length", "values"]
+                    [part[key].take(pa.array(owner, pa.int64())), *flat.flatten()], [key, "at", "hash", "length", "loose", "values"]
                 )
 
-    return rows.select(key, "text").mapInArrow(cut, f"{key} long, at long, hash long, length long, values array<long>")
+    return rows.select(key, "text").mapInArrow(cut, f"{key} long, at long, hash long, length long, loose boolean, values array<long>")
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -144,10 +158,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     lengths = [x["length"] for x in items.select("length").distinct().collect()]
     found = windows_of(docs.where("doc_id IS NOT NULL"), "doc_id", np.packbits(marks), lengths or [WINDOW]).drop("length")
     sizes = items.groupBy("item_id").agg(F.countDistinct("at").alias("n_windows"))
-    known = items.drop("length").withColumnsRenamed({"at": "item_at", "values": "item_values"}).join(sizes, "item_id")
+    known = items.drop("length").withColumnsRenamed({"at": "item_at", "values": "item_values", "loose": "item_loose"}).join(sizes, "item_id")
     pairs = found.join(broadcast_if_small(staged(known, "windows"), 120), "hash")
     pairs = pairs.where(F.size("values") == F.size("item_values"))
-    diagonals = pairs.groupBy("doc_id", "item_id", "n_windows", (F.col("at") - F.col("item_at")).alias("diagonal")).agg(
+    # Words that begin a sentence are first taken as they are, and then as names, each time with all windows that fit.
+    readings = F.when(F.col("loose") | F.col("item_loose"), F.array(F.lit(True))).otherwise(F.array(F.lit(False), F.lit(True)))
+    pairs = pairs.withColumn("reading", F.explode(readings))
+    diagonals = pairs.groupBy("doc_id", "item_id", "n_windows", "reading", (F.col("at") - F.col("item_at")).alias("diagonal")).agg(
         F.collect_set("item_at").alias("held"), F.min("at").alias("first"), F.max("at").alias("last"),
         F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_values", "values")))).alias("slots"),
     )
