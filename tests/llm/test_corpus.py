@@ -184,6 +184,16 @@ def test_licenses(spark, odd, empty):
     assert license_scan.scan(empty).count() == 0
 
 
+def test_licenses_of_usual_file_headers(spark):
+    header = """/* This program is free software; you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation; either version 2 of the License, or
+ * (at your option) any later version. */"""
+    texts = [header, header.replace("version 2", "version 3"), header.replace("either ", ""), header.replace("General", "Lesser General")]
+    found = license_scan.scan(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.labels for r in found} == {0: "gpl-2", 1: "gpl-3", 2: "gpl-2", 3: "lgpl"}
+
+
 def test_language_model_beats_add_one_on_held_out_texts(spark, empty):
     rng = np.random.default_rng(5)
     words = np.array([f"w{i}" for i in range(3000)])

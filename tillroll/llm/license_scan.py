@@ -25,6 +25,9 @@ WORDINGS = {
     "mpl-2": "subject to the terms of the mozilla public license v 2 0",
     "cc-by": "licensed under a creative commons attribution",
 }
+_NOTICE = "gnu general public license as published by the free software foundation"
+#: Sentences of file notices that differ only in the version, so that they must be there in full.
+NOTICES = [(f"gpl-{n}", f"{_NOTICE} {either}version {n}") for n in (2, 3) for either in ("either ", "")]
 GRAM = 3
 #: Diagonals this close to each other are one match with words added or left out.
 SLACK = 2
@@ -46,7 +49,7 @@ def grams(found: str) -> Column:
 
 def template_grams(spark: SparkSession) -> DataFrame:
     """Each wording's trigrams: gram, template, label, exact, at (position) and n_grams."""
-    texts = [(label, True, x) for label, x in PHRASES.items()] + [(label, False, x) for label, x in WORDINGS.items()]
+    texts = [(label, True, x) for label, x in PHRASES.items()] + [(label, False, x) for label, x in [*WORDINGS.items(), *NOTICES]]
     rows = [(i, *x) for i, x in enumerate(texts)]
     table = spark.createDataFrame(rows, "template int, label string, exact boolean, text string")
     split = table.withColumn("found", words(F.col("text"))).withColumn("grams", grams("found"))
@@ -92,7 +95,8 @@ def scan(docs: DataFrame) -> DataFrame:
     fits = F.col("stop") - F.col("start") < 2 * F.col("n_grams")
     real = F.col("template") >= 0
     base = real & F.col("exact") & (F.col("held") == F.col("n_grams"))
-    own = real & ~F.col("exact") & (share >= F.when(F.col("n_grams") < SHORT, 1.0).otherwise(COVERAGE)) & fits
+    in_full = (F.col("n_grams") < SHORT) | (F.col("template") >= len(PHRASES) + len(WORDINGS))
+    own = real & ~F.col("exact") & (share >= F.when(in_full, 1.0).otherwise(COVERAGE)) & fits
 
     def listed(condition: Column) -> Column:
         return F.array_join(F.sort_array(F.collect_set(F.when(condition, F.col("label")))), ",")
