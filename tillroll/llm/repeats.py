@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, StructType
 from xxhash import xxh3_64_intdigest
 
 from tillroll.llm.grams import mixed
@@ -39,6 +40,7 @@ _POWERS = [np.cumprod(np.append(np.uint64(1), np.full(CHUNK + LENGTH, b, np.uint
 _INVERSES = [np.cumprod(np.append(np.uint64(1), np.full(CHUNK + LENGTH, pow(b, -1, 2**64), np.uint64))) for b in _BASES]
 
 PIECES = "doc long, text_key long, start int, n int, gram long, id_1 long, id_2 long"
+SPANS = ArrayType(StructType([StructField("first", IntegerType()), StructField("last", IntegerType())]))
 GROUPS = "gram long, id_1 long, id_2 long, group long, offset int, length int"
 
 
@@ -267,15 +269,31 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def cut_spans(text: bytes, spans: list[dict] | None) -> tuple[int, bytes]:
-    """How many runs the spans cover, and the text without them."""
-    runs, end, kept = 0, 0, []
-    for first, last in sorted((s["first"], s["last"]) for s in spans or []):
-        if first > end or not runs:
-            runs += 1
-            kept.append(text[end:first])
-        end = max(end, last)
-    return runs, b"".join(kept) + text[end:]
+def merged(spans: list[dict]) -> list[tuple[int, int]]:
+    """The runs of bytes that the spans cover."""
+    runs: list[tuple[int, int]] = []
+    for first, last in sorted((s["first"], s["last"]) for s in spans):
+        if runs and first <= runs[-1][1]:
+            runs[-1] = runs[-1][0], max(last, runs[-1][1])
+        else:
+            runs.append((first, last))
+    return runs
+
+
+@arrow_udf(SPANS)
+def merged_spans(spans: pa.Array) -> pa.Array:
+    return pa.array([[{"first": a, "last": b} for a, b in merged(x)] for x in spans.to_pylist()], spans.type)
+
+
+def without(text: bytes, runs: list[dict] | None) -> bytes:
+    """The text without some runs that lie apart."""
+    edges = [0, *[x for r in runs or [] for x in (r["first"], r["last"])], len(text)]
+    return b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))
+
+
+@arrow_udf(BinaryType())
+def kept_bytes(texts: pa.Array, runs: pa.Array) -> pa.Array:
+    return pa.array([without(t or b"", r) for t, r in zip(texts.cast(pa.binary()).to_pylist(), runs.to_pylist())], pa.binary())
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -287,23 +305,21 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     gives no rows.
     """
 
-    @arrow_udf("n_spans long, kept binary")
-    def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        out = [cut_spans(t or b"", s) for t, s in zip(texts.cast(pa.binary()).to_pylist(), spans.to_pylist())]
-        return pa.StructArray.from_arrays(
-            [pa.array([n for n, _ in out], pa.int64()), pa.array([x for _, x in out], pa.binary())], ["n_spans", "kept"]
-        )
-
     rows = keyed(docs.select("doc_id", "text", F.struct("*").alias("row")))
     shared, repeats = repeated_pieces(rows.select("doc", "text_key", "text"))
-    ids = ["gram", "id_1", "id_2"]
-    repeats = staged(repeats.groupBy(ids).agg(F.collect_set(F.struct("offset", "length")).alias("parts")), "covered")
-    covered = shared.join(broadcast_if_small(repeats, 100), ids).select("doc", "text_key", F.transform("parts", lambda p: F.struct(
-        (F.col("start") + p["offset"]).alias("first"), (F.col("start") + p["offset"] + p["length"]).alias("last")
+    ids, bytes_of_spans = ["gram", "id_1", "id_2"], 100 + 40 * F.size("spans")
+    spans = F.collect_set(F.struct(F.col("offset").alias("first"), (F.col("offset") + F.col("length")).alias("last")))
+    covered = staged(repeats.groupBy(ids).agg(spans.alias("spans")).select(*ids, merged_spans("spans").alias("spans")), "covered")
+    covered = shared.join(broadcast_if_small(covered, bytes_of_spans), ids).select("doc", "text_key", F.transform("spans", lambda s: F.struct(
+        (F.col("start") + s["first"]).alias("first"), (F.col("start") + s["last"]).alias("last")
     )).alias("spans"))
-    spans = staged(covered.groupBy("doc", "text_key").agg(F.flatten(F.collect_set("spans")).alias("spans")), "spans")
-    joined = rows.join(broadcast_if_small(spans, 400), ["doc", "text_key"], "left")
-    return joined.select("row.*", cut("text", "spans").alias("_cut")).select(*[F.col(c) for c in docs.columns], "_cut.*")
+    spans = covered.groupBy("doc", "text_key").agg(F.flatten(F.collect_list("spans")).alias("spans"))
+    spans = staged(spans.select("doc", "text_key", merged_spans("spans").alias("spans")), "spans")
+    joined = rows.join(broadcast_if_small(spans, bytes_of_spans), ["doc", "text_key"], "left")
+    return joined.select(
+        *[F.col("row")[c].alias(c) for c in docs.columns], F.size(F.coalesce("spans", F.array())).cast("long").alias("n_spans"),
+        kept_bytes("text", "spans").alias("kept"),
+    )
 
 
 def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
