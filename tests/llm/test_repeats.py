@@ -55,13 +55,18 @@ def test_kept_bytes_equal_comparing_every_stretch(spark, monkeypatch, many, chun
 def test_groups_hold_all_occurrences(spark):
     texts = made_up_texts()
     table = spark.createDataFrame([(i, t, "", "", 0, "") for i, t in enumerate(texts)], SCHEMA)
-    groups: dict[int, set] = {}
-    for r in repeats.repeated_passages(table).collect():
-        data = texts[r.doc_id].encode()
-        groups.setdefault(r.group, set()).add((data[r.start : r.start + r.length], r.doc_id, r.start))
-    assert groups
-    for members in groups.values():
-        assert len({x for x, _, _ in members}) == 1 and len(members) > 1
+    rows, strings, wider = repeats.repeated_passages(table).collect(), {}, {}
+    for r in rows:
+        strings.setdefault(r.group, texts[r.doc_id].encode()[r.start : r.start + r.length])
+        wider[r.group] = r.wider or wider.get(r.group)
+    members: dict[int, set] = {}
+    for r in rows:
+        group = r.group
+        while group in strings:
+            assert texts[r.doc_id].encode()[r.start :].startswith(strings[group])
+            members.setdefault(group, set()).add((r.doc_id, r.start))
+            group = wider[group]
+    assert members and all(len(x) > 1 for x in members.values())
 
 
 def test_repeated_rows_and_no_rows(spark):

@@ -39,42 +39,47 @@ def merge_ranks(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     if whole is not None:
         return [whole]
     n, rank = len(piece), ranks.get
-    leaves = [*(rank(piece[i : i + 2], _NO_RANK) << 32 | i for i in range(n - 1)), _NO_PAIR]
+    leaves = [rank(piece[i : i + 2], _NO_RANK) << 32 | i for i in range(n - 1)]
+    leaves.append(_NO_PAIR)
     levels = [leaves]
     while len(levels[-1]) > FAN:
         below = levels[-1]
         levels.append([min(below[i : i + FAN]) for i in range(0, len(below), FAN)])
     root = levels[-1]
     after, before = list(range(1, n + 2)), list(range(-1, n))
+    # The rank of a merged pair is its token id.
+    ids = [ranks[piece[i : i + 1]] for i in range(n)]
     while (best := min(root)) < _NO_PAIR:
         start = best & 0xFFFFFFFF
+        ids[start] = best >> 32
         gone = after[start]
         stop = after[start] = after[gone]
-        before[stop] = start
-        last = before[start]
+        before[stop] = last = start
+        ids[gone] = -1
         leaves[gone] = _NO_PAIR
         leaves[start] = rank(piece[start : after[stop]], _NO_RANK) << 32 | start if stop < n else _NO_PAIR
-        if last >= 0:
+        if start:
+            last = before[start]
             leaves[last] = rank(piece[last:stop], _NO_RANK) << 32 | last
         if root is not leaves:
-            for i in (gone, start, max(last, 0)):
+            for i in (gone, start, last):
                 for below, level in zip(levels, levels[1:]):
                     i //= FAN
                     level[i] = min(below[i * FAN : i * FAN + FAN])
-    ids, start = [], 0
-    while start < n:
-        ids.append(ranks[piece[start : after[start]]])
-        start = after[start]
-    return ids
+    return [i for i in ids if i >= 0]
 
 
 class Codec(Recent):
     """Packed ids (little-endian unsigned 32-bit) of each pre-token seen so far."""
 
+    limit = 100_000
+
     def __init__(self, rank_file: bytes):
         super().__init__()
         self.ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, rank_file.splitlines())}
-        self.tokens = {i: token for token, i in self.ranks.items()}
+        self.tokens = [b""] * (max(self.ranks.values(), default=-1) + 1)
+        for token, i in self.ranks.items():
+            self.tokens[i] = token
 
     def __missing__(self, piece: str) -> bytes:
         packed = self.older.get(piece)

@@ -17,7 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
-from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, StructType
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StructField, StructType
 from xxhash import xxh3_64_intdigest
 
 from tillroll.llm.grams import mixed
@@ -41,7 +42,10 @@ _INVERSES = [np.cumprod(np.append(np.uint64(1), np.full(CHUNK + LENGTH, pow(b, -
 
 PIECES = "doc long, text_key long, start int, n int, gram long, id_1 long, id_2 long"
 SPANS = ArrayType(StructType([StructField("first", IntegerType()), StructField("last", IntegerType())]))
-GROUPS = "gram long, id_1 long, id_2 long, group long, offset int, length int"
+REPEATS = ArrayType(StructType([
+    StructField("offset", IntegerType()), StructField("length", IntegerType()), StructField("group", LongType()), StructField("wider", LongType()),
+]))
+FOUND = StructType([*(StructField(x, LongType()) for x in ("gram", "id_1", "id_2")), StructField("repeats", REPEATS)])
 
 
 class Hashes:
@@ -138,8 +142,12 @@ def stretch_hashes(values: np.ndarray) -> np.ndarray:
     return np.concatenate([Hashes(x).part(0, slice(0, len(x) - LENGTH + 1), slice(LENGTH, None)) for x in parts])
 
 
-def repeats_in(texts: list[bytes]) -> Iterator[tuple[int, int, int, int]]:
-    """(piece, group, offset, length) of every maximal repeat among different pieces."""
+def repeats_in(texts: list[bytes]) -> list[list[dict]]:
+    """For each of some different pieces, the maximal repeats that begin in it: offset, length, group and wider group.
+
+    Each offset is listed with the longest repeat that begins there. It is an
+    occurrence of the wider, shorter groups around that one, too.
+    """
     values = np.frombuffer(b"".join(texts), np.uint8)
     lengths = np.array([len(x) for x in texts])
     begins, counts = np.cumsum(lengths) - lengths, lengths - LENGTH + 1
@@ -154,27 +162,36 @@ def repeats_in(texts: list[bytes]) -> Iterator[tuple[int, int, int, int]]:
     varied = np.minimum.reduceat(before[order], edges) != np.maximum.reduceat(before[order], edges)
     chosen = order[np.repeat(varied, np.diff(np.append(edges, len(order))))].tolist()
     suffixes = sorted((texts[owner[i]][offset[i] :], i) for i in chosen)
-    places = [i for _, i in suffixes]
+    places, out = [i for _, i in suffixes], [[] for _ in texts]
+    inner: list[tuple[int, int, list[dict]]] = []  # finished groups that no wider one holds so far
     for first, end, length in maximal_groups([x for x, _ in suffixes], before[places].tolist()):
-        group = xxh3_64_intdigest(suffixes[first][0][:length]) - 2**63
-        for i in places[first:end]:
-            yield int(owner[i]), group, int(offset[i]), length
+        group, at, own = xxh3_64_intdigest(suffixes[first][0][:length]) - 2**63, end, []
+        gaps = []
+        while inner and inner[-1][0] >= first:
+            begin, stop, members = inner.pop()
+            gaps.append((stop, at))
+            at = begin
+            for member in members:
+                member["wider"] = group
+        for a, b in [(first, at), *gaps]:
+            for i in places[a:b]:
+                own.append({"offset": int(offset[i]), "length": length, "group": group, "wider": None})
+                out[owner[i]].append(own[-1])
+        inner.append((first, end, own))
+    return out
 
 
 def sorted_repeats(pieces: DataFrame) -> DataFrame:
-    """Maximal repeats among the pieces (gram, id_1, id_2, piece) of each gram."""
+    """The maximal repeats in each of the pieces (gram, id_1, id_2, piece), found among those of its gram."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows: list[tuple] = []
+        rows, size = [], 0
 
         def found() -> pa.RecordBatch:
-            out = [(*rows[piece][:3], *rest) for piece, *rest in repeats_in([r[3] for r in rows])]
-            columns = [list(x) for x in zip(*out)] or [[]] * 6
-            types = [pa.int64()] * 4 + [pa.int32()] * 2
-            names = ["gram", "id_1", "id_2", "group", "offset", "length"]
-            return pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(columns, types)], names)
+            ids = [pa.array(x, pa.int64()) for x in list(zip(*rows))[:3]]
+            repeats = pa.array(repeats_in([r[3] for r in rows]), to_arrow_type(REPEATS))
+            return pa.RecordBatch.from_arrays([*ids, repeats], ["gram", "id_1", "id_2", "repeats"])
 
-        size = 0
         for batch in batches:
             for row in zip(*[batch[c].to_pylist() for c in ("gram", "id_1", "id_2", "piece")]):
                 # All pieces of a gram are looked at together, and small grams in one go.
@@ -186,7 +203,7 @@ def sorted_repeats(pieces: DataFrame) -> DataFrame:
         if rows:
             yield found()
 
-    return pieces.repartition("gram").sortWithinPartitions("gram").mapInArrow(search, GROUPS)
+    return pieces.repartition("gram").sortWithinPartitions("gram").mapInArrow(search, FOUND)
 
 
 def counted_repeats(pieces: DataFrame) -> DataFrame:
@@ -207,7 +224,8 @@ def counted_repeats(pieces: DataFrame) -> DataFrame:
     stretches = staged(stretches, "stretches")
     often = staged(stretches.groupBy("group", "check").count().where("count > 1").select("group", "check"), "often")
     found = stretches.join(broadcast_if_small(often, 40), ["group", "check"])
-    return found.select("gram", "id_1", "id_2", "group", "offset", F.lit(LENGTH).alias("length"))
+    one = F.struct("offset", F.lit(LENGTH).alias("length"), "group", F.lit(None).cast("long").alias("wider"))
+    return found.groupBy("gram", "id_1", "id_2").agg(F.collect_list(one).alias("repeats"))
 
 
 def with_texts(docs: DataFrame, kinds: DataFrame) -> DataFrame:
@@ -244,7 +262,10 @@ def repeated_pieces(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
     kinds = staged(kinds, "kinds")
     whole = kinds.where("copies > 1").select(
-        "gram", "id_1", "id_2", F.xxhash64("id_1", "id_2").alias("group"), F.lit(0).alias("offset"), (F.col("at.n") + LENGTH - 1).alias("length")
+        "gram", "id_1", "id_2", F.array(F.struct(
+            F.lit(0).alias("offset"), (F.col("at.n") + LENGTH - 1).alias("length"), F.xxhash64("id_1", "id_2").alias("group"),
+            F.lit(None).cast("long").alias("wider"),
+        )).alias("repeats"),
     )
     varied = kinds.where("differ")
     crowded = staged(varied.groupBy("gram").count().where(F.col("count") > MANY).select("gram"), "crowded")
@@ -252,20 +273,21 @@ def repeated_pieces(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     repeats = whole.unionByName(sorted_repeats(with_texts(docs, varied.join(crowded, "gram", "left_anti"))))
     if not crowded.isEmpty():
         repeats = repeats.unionByName(counted_repeats(with_texts(docs, varied.join(crowded, "gram", "left_semi"))))
-    return shared, staged(repeats, "repeats")
+    return shared, staged(repeats.where(F.size("repeats") > 0), "repeats")
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
-    """doc_id, start, length and group of every occurrence of every repeated string of at least LENGTH bytes.
+    """Where each repeated string of at least LENGTH bytes stands: doc_id, start, length, group and wider.
 
-    A group holds all occurrences of one string. Strings much longer than
-    LENGTH come as several overlapping ones.
+    A group is one string. A place is listed with the longest string that is
+    repeated from there on; it belongs to the groups that `wider` leads to as
+    well, which are shorter strings with more occurrences. Strings much longer
+    than LENGTH come as several overlapping ones.
     """
-    docs = keyed(docs.select("doc_id", "text"))
-    shared, repeats = repeated_pieces(docs)
-    found = shared.join(repeats, ["gram", "id_1", "id_2"])
+    shared, repeats = repeated_pieces(keyed(docs.select("doc_id", "text")))
+    found = shared.join(repeats, ["gram", "id_1", "id_2"]).select("doc", "start", F.inline("repeats"))
     return found.select(
-        F.when(F.col("doc") != -1, F.col("doc")).alias("doc_id"), (F.col("start") + F.col("offset")).alias("start"), "length", "group"
+        F.when(F.col("doc") != -1, F.col("doc")).alias("doc_id"), (F.col("start") + F.col("offset")).alias("start"), "length", "group", "wider"
     ).distinct()
 
 
@@ -308,8 +330,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     rows = keyed(docs.select("doc_id", "text", F.struct("*").alias("row")))
     shared, repeats = repeated_pieces(rows.select("doc", "text_key", "text"))
     ids, bytes_of_spans = ["gram", "id_1", "id_2"], 100 + 40 * F.size("spans")
-    spans = F.collect_set(F.struct(F.col("offset").alias("first"), (F.col("offset") + F.col("length")).alias("last")))
-    covered = staged(repeats.groupBy(ids).agg(spans.alias("spans")).select(*ids, merged_spans("spans").alias("spans")), "covered")
+    spans = F.transform("repeats", lambda r: F.struct(r["offset"].alias("first"), (r["offset"] + r["length"]).alias("last")))
+    covered = repeats.select(*ids, merged_spans(spans).alias("spans")).groupBy(ids).agg(F.flatten(F.collect_list("spans")).alias("spans"))
+    covered = staged(covered, "covered")
     covered = shared.join(broadcast_if_small(covered, bytes_of_spans), ids).select("doc", "text_key", F.transform("spans", lambda s: F.struct(
         (F.col("start") + s["first"]).alias("first"), (F.col("start") + s["last"]).alias("last")
     )).alias("spans"))
