@@ -41,3 +41,18 @@ def test_numbers_that_do_not_fit_are_quarantined(spark, root, field, value):
     row = {c: None for c in raw.columns} | {"export_id": 1, "row_no": 1, "subtotal": "1.0", field: value}
     got = mark_rows(spark.createDataFrame([row], raw.schema)).first()
     assert (got.reason, got.field) == ("bad_number", field)
+
+
+def test_a_number_with_a_line_break_is_quarantined(spark, root):
+    raw = spark.read.parquet(os.path.join(root, "pos_export_rows.parquet"))
+    row = {c: None for c in raw.columns} | {"export_id": 1, "row_no": 1, "subtotal": "5.0\n"}
+    got = mark_rows(spark.createDataFrame([row], raw.schema)).first()
+    assert (got.reason, got.field) == ("bad_number", "subtotal")
+
+
+def test_wide_files_are_read_whole_or_refused(spark, tmp_path):
+    extra = ",".join(f"extra {i}" for i in range(120))
+    (tmp_path / "wide.csv").write_text(f"{extra},External ID\n{extra},A\n", encoding="utf-8")
+    with pytest.raises(Exception, match="more than 100 columns"):
+        scan_pos_csv(spark, str(tmp_path)).collect()
+    assert [r.order_id for r in scan_pos_csv(spark, str(tmp_path), max_columns=121).collect()] == ["A"]

@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tillroll.operators.fill import forward_fill
+from tillroll.plans.report import repaired_export
 
 
 def sequential_fill(rows):
@@ -59,3 +60,12 @@ def test_carry_skips_empty_blocks(spark):
     got = run_fill(spark, rows, 4)
     assert all(r[2] == "first" for r in got)
     assert got[-1][3] == "late" and got[-2][3] is None
+
+
+def test_repair_scans_and_shuffles_the_rows_once(spark, small_root):
+    df = repaired_export(spark, small_root)
+    assert df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    wide = [line for line in plan.splitlines() if "REPARTITION_BY_COL" in line]
+    assert len([line for line in wide if "Reused" not in line]) == 1
+    assert sum("FileScan parquet" in line for line in plan.splitlines()) == 1

@@ -10,8 +10,8 @@ from pyspark.sql.types import DecimalType, IntegerType
 
 from tillroll.rules import NULL_TOKENS
 
-# An optional minus, digits, and an optional fraction of digits.
-NUMERAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
+# An optional minus, digits, and an optional fraction of digits; nothing after, not even a line break.
+NUMERAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -5,15 +5,17 @@ over a whole export would put the export in a single task, so the rows are cut
 into fixed-size blocks of consecutive positions:
 
 1. each block is filled on its own with `last(ignorenulls)`;
-2. every block's last filled value per column is taken (one row per block);
+2. a plain aggregate takes every block's last value per column (one row per
+   block), without filling it first;
 3. on that small table a window over the preceding blocks of the same
    partition gives the carry into each block;
 4. the carry is joined back and fills what the block could not.
 
-Steps 1, 2 and 4 share one shuffle on (partition, block); only the block table
-(rows / block_rows entries) moves again, and adaptive execution broadcasts it
-when it is small. Task size is bounded by block_rows whatever the size of an
-export, so one huge export does not become one huge task.
+Steps 1 and 2 read the same shuffle on (partition, block), so the input is
+scanned and moved once; only the block table (rows / block_rows entries) moves
+again, and adaptive execution broadcasts it when it is small. Task size is
+bounded by block_rows whatever the size of an export, so one huge export does
+not become one huge task.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 DEFAULT_BLOCK_ROWS = 1 << 15
 BLOCK_COL = "_fill_block"
@@ -36,11 +39,21 @@ def with_fill_blocks(
     this call and `forward_fill(..., blocked=True)` runs after the shuffle,
     spread over all its partitions, instead of in the scan tasks (a file
     with few row groups is read by few tasks).
+
+    Text columns travel as one array. Otherwise each reader of the shuffle
+    would get it with its own choice of columns, and Spark would shuffle the
+    rows once for each of them.
     """
     if block_rows < 1:
         raise ValueError("block_rows must be positive")
-    staged = df.withColumn(BLOCK_COL, F.expr(f"`{order_col}` div {int(block_rows)}"))
-    return staged.repartition(*partition_cols, BLOCK_COL)
+    texts = [f.name for f in df.schema.fields if isinstance(f.dataType, StringType) and f.name not in partition_cols]
+    staged = df.select(
+        *[F.col(c) for c in df.columns if c not in texts],
+        F.expr(f"`{order_col}` div {int(block_rows)}").alias(BLOCK_COL),
+        F.array(*[F.col(c) for c in texts]).alias("_texts"),
+    ).repartition(*partition_cols, BLOCK_COL)
+    places = {c: F.get("_texts", F.lit(i)).alias(c) for i, c in enumerate(texts)}
+    return staged.select(*[places.get(c, F.col(c)) for c in df.columns], BLOCK_COL)
 
 
 def forward_fill(
@@ -59,11 +72,9 @@ def forward_fill(
     With `blocked`, `df` comes from `with_fill_blocks` with the same
     arguments and keeps its block column.
     """
-    if block_rows < 1:
-        raise ValueError("block_rows must be positive")
     part = list(partition_cols)
     blk = BLOCK_COL
-    staged = df if blocked else df.withColumn(blk, F.expr(f"`{order_col}` div {int(block_rows)}"))
+    staged = df if blocked else with_fill_blocks(df, part, order_col, block_rows)
 
     in_block = Window.partitionBy(*part, blk).orderBy(order_col).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
@@ -73,18 +84,13 @@ def forward_fill(
         *[F.last(c, ignorenulls=True).over(in_block).alias(c) for c in cols],
     )
 
-    # The last row of a block carries the block's last non-null value per
-    # column. The tail keeps every column of `filled` so that column pruning
-    # leaves this branch reading exactly what the main branch reads: the two
-    # branches then share one shuffle (adaptive execution reuses the stage),
-    # and the aggregate streams over rows the window has already sorted.
-    tails = filled.groupBy(*part, blk).agg(
-        F.max_by(F.struct(*[F.col(c) for c in filled.columns]), F.col(order_col)).alias("_tail")
+    tails = staged.groupBy(*part, blk).agg(
+        *[F.max_by(c, F.when(F.col(c).isNotNull(), F.col(order_col))).alias(c) for c in cols]
     )
     before = Window.partitionBy(*part).orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)
     carry = tails.select(
         *[F.col(c).alias(f"_carry_key_{i}") for i, c in enumerate([*part, blk])],
-        *[F.last(F.col("_tail")[c], ignorenulls=True).over(before).alias(f"_carry_{c}") for c in cols],
+        *[F.last(c, ignorenulls=True).over(before).alias(f"_carry_{c}") for c in cols],
     )
     # Null-safe keys keep the optimizer from adding a not-null filter to one
     # branch only, which would make the branches differ.
