@@ -72,8 +72,6 @@ def merge_ranks(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
 class Codec(Recent):
     """Packed ids (little-endian unsigned 32-bit) of each pre-token seen so far."""
 
-    limit = 100_000
-
     def __init__(self, rank_file: bytes):
         super().__init__()
         self.ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, rank_file.splitlines())}
