@@ -96,9 +96,11 @@ class Codec(Recent):
 
 
 @lru_cache(maxsize=2)
-def codec(rank_file: bytes) -> Codec:
+def codec(rank_file: bytes, remembered: int = Recent.limit) -> Codec:
     """A worker keeps its codec, and so what it has seen, from task to task."""
-    return Codec(rank_file)
+    made = Codec(rank_file)
+    made.limit = remembered
+    return made
 
 
 def encode(text: Column, rank_file: bytes) -> Column:
@@ -132,12 +134,12 @@ def read_ranks(folder: str | None = None, name: str = "byte_bpe_multi_50k.tiktok
     return (Path(folder or os.environ["TOKENIZER_DIR"]) / name).read_bytes()
 
 
-def round_trip(text: Column, rank_file: bytes) -> Column:
+def round_trip(text: Column, rank_file: bytes, remembered: int = Recent.limit) -> Column:
     """Struct of each text's ids, as encode gives them, and of what decode makes of these ids."""
 
     @arrow_udf("ids binary, decoded binary")
     def both(texts: pa.Array) -> pa.Array:
-        run = codec(rank_file)
+        run = codec(rank_file, remembered)
         ids = [run.encode(t.as_py() or "") for t in texts]
         decoded = pa.array(map(run.decode, ids), pa.binary())
         return pa.StructArray.from_arrays([pa.array(ids, pa.binary()), decoded], ["ids", "decoded"])
@@ -145,15 +147,19 @@ def round_trip(text: Column, rank_file: bytes) -> Column:
     return both(text)
 
 
-def encoded_documents(docs: DataFrame, rank_file: bytes) -> DataFrame:
-    """Per document: doc_id, n_tokens, ids (packed) and decoded (the bytes the ids give back)."""
-    coded = docs.select("doc_id", round_trip(F.col("text"), rank_file).alias("coded")).select("doc_id", "coded.*")
+def encoded_documents(docs: DataFrame, rank_file: bytes, remembered: int = Recent.limit) -> DataFrame:
+    """Per document: doc_id, n_tokens, ids (packed) and decoded (the bytes the ids give back).
+
+    A worker remembers about `remembered` to twice as many pre-tokens: more
+    take memory and save time.
+    """
+    coded = docs.select("doc_id", round_trip(F.col("text"), rank_file, remembered).alias("coded")).select("doc_id", "coded.*")
     return coded.select("doc_id", F.expr("CAST(octet_length(ids) DIV 4 AS BIGINT)").alias("n_tokens"), "ids", "decoded")
 
 
 def document_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Encode and decode every document; one row of digests per document."""
-    coded = encoded_documents(spark.read.parquet(f"{sf_dir}/documents.parquet"), read_ranks())
+    coded = encoded_documents(spark.read.parquet(f"{sf_dir}/documents.parquet"), read_ranks(), remembered=100_000)
     return coded.select(
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     )
