@@ -56,3 +56,25 @@ def test_wide_files_are_read_whole_or_refused(spark, tmp_path):
     with pytest.raises(Exception, match="more than 100 columns"):
         scan_pos_csv(spark, str(tmp_path)).collect()
     assert [r.order_id for r in scan_pos_csv(spark, str(tmp_path), max_columns=121).collect()] == ["A"]
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+@pytest.mark.parametrize("split_bytes", [90, 1 << 20])
+def test_a_split_file_gives_the_rows_of_a_whole_one(spark, tmp_path, split_bytes, line_end):
+    """Products hold commas, quotes, empty lines and line breaks, some longer than a split."""
+    products = ["Bowl", "a,b", 'say ""hi""', "two\nlines", "\n\n", "x\n" * 60, '""\n""', "", "ends in break\n"]
+    lines = [f'{i},"{products[i % len(products)]}",{i}.0' for i in range(200)]
+    for name in ("a.csv", "b.csv"):
+        text = line_end.join(["External ID,Order Lines/Product/Name,Order Lines/Subtotal", "", *lines, ""])
+        (tmp_path / name).write_bytes(text.encode())
+    whole = sorted(map(str, scan_pos_csv(spark, str(tmp_path)).collect()))
+    settings = {"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.files.openCostInBytes": 0, "spark.sql.files.minPartitionNum": 1}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        got = scan_pos_csv(spark, str(tmp_path), split_files=True).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    assert len(got) == 400 and sorted(map(str, got)) == whole
