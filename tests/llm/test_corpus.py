@@ -233,5 +233,19 @@ def test_archives(spark, tmp_path):
     assert (found[3].payload_bytes, found[3].payload_digest, found[None].payload_bytes) == (12, digest, 2)
 
 
+def test_archive_files_are_cut_by_bytes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc, "FILE_BYTES", 1 << 20)
+    pages = spark.range(0, 4000, 1, 1).selectExpr(
+        "id AS page_id", "'http://a/' AS url", "concat(id, repeat('x', IF(id % 100 = 0, 200000, 50))) AS html", "id AS payload"
+    )
+    warc.write_archives(pages, f"{tmp_path}/warc")
+    sizes = [f.stat().st_size for f in (tmp_path / "warc").glob("*.txt")]
+    assert sum(sizes) > 8_000_000 and max(sizes) < 1.2 * (1 << 20) and len(sizes) < 15
+    found = warc.read_archives(spark, f"{tmp_path}/warc")
+    assert found.count() == found.select("page_id").distinct().count() == 4000
+    warc.write_archives(pages.limit(0), f"{tmp_path}/none")
+    assert warc.read_archives(spark, f"{tmp_path}/none").count() == 0
+
+
 def test_pipeline_runs_over_all_stages(spark):
     assert corpus_pipeline.run(spark, f"{os.environ['TEST_DATA_DIR']}/sf0.001").count() > 50

@@ -18,6 +18,12 @@ from tillroll.llm.storage import broadcast_if_small, new_path, staged
 
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 BREAK = "\r\n\r\n"
+#: Archive files are read whole, so they are cut near the first size and stay below the second.
+FILE_BYTES, MOST_BYTES = 64 << 20, 1 << 30
+#: Pages from this size on go to files of their own.
+LARGE_PAGE = 100_000
+#: Room for the header lines of a record.
+HEADER_BYTES = 1000
 _HEADER = re.compile(rb"^([A-Za-z-]+): (.*?)\r?$", re.MULTILINE)
 _PAGE = re.compile(rb"<page:(-?\d+)>")
 
@@ -82,11 +88,33 @@ def record(date: str) -> Column:
     return F.concat(header, F.lit(BREAK), block)
 
 
-def write_archives(pages: DataFrame, path: str, min_bytes: int = 0, records_per_file: int = 10_000) -> None:
-    """Write deduplicated archives of pages (page_id, url, html) to the new folder path."""
+def records_per_file(rows: DataFrame) -> dict[bool, int]:
+    """How many records a file takes, for pages below LARGE_PAGE (False) and for the others (True), where there are any.
+
+    A file holds FILE_BYTES on average, and never over MOST_BYTES, even if all its pages are as long as the longest.
+    """
+    sizes = rows.groupBy((F.octet_length("html") >= LARGE_PAGE).alias("large")).agg(
+        F.avg(F.octet_length("html")).alias("mean"), F.max(F.octet_length("html")).alias("longest")
+    )
+    found = {}
+    for r in sizes.collect():
+        fitting = min(FILE_BYTES // int((r.mean or 0) + HEADER_BYTES), MOST_BYTES // ((r.longest or 0) + HEADER_BYTES))
+        large = bool(r.large)
+        found[large] = min(found.get(large, fitting), max(1, fitting))
+    return found
+
+
+def write_archives(pages: DataFrame, path: str, min_bytes: int = 0) -> None:
+    """Write deduplicated archives of pages (page_id, url, html) to the new folder path.
+
+    Large pages have files of their own, so that a few of them do not make all files short.
+    """
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
-    rows = resolved(pages, min_bytes).select(record(date))
-    rows.write.option("lineSep", BREAK).option("maxRecordsPerFile", records_per_file).text(path)
+    rows, sizes = resolved(pages, min_bytes), records_per_file(pages)
+    for mode, large in (("errorifexists", False), ("append", True)):
+        if not large or large in sizes:
+            records = rows.where((F.col("n_bytes") >= LARGE_PAGE) == large).select(record(date))
+            records.write.mode(mode).option("lineSep", BREAK).option("maxRecordsPerFile", sizes.get(large, 1)).text(path)
 
 
 def parse_records(content: memoryview) -> Iterator[dict]:
