@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tillroll.operators.fill import forward_fill
-from tillroll.plans.report import repaired_export
+from tillroll.plans.report import branch_daily_sales, repaired_export
 
 
 def sequential_fill(rows):
@@ -69,3 +69,19 @@ def test_repair_scans_and_shuffles_the_rows_once(spark, small_root):
     wide = [line for line in plan.splitlines() if "REPARTITION_BY_COL" in line]
     assert len([line for line in wide if "Reused" not in line]) == 1
     assert sum("FileScan parquet" in line for line in plan.splitlines()) == 1
+
+
+def test_fill_keeps_cells_that_hold_its_marks(spark):
+    # Made-up cells with the separators that the fill puts between cells.
+    rows = [(1, 1, "a\x1fb", "\x1e"), (1, 2, None, ""), (1, 3, "\x1e", None), (1, 4, "", "c")]
+    got = run_fill(spark, rows, 2)
+    assert got == [(1, 1, "a\x1fb", "\x1e"), (1, 2, "a\x1fb", ""), (1, 3, "\x1e", ""), (1, 4, "", "c")]
+
+
+def test_rows_stay_in_place_after_the_fill_moved_them(spark, small_root):
+    df = branch_daily_sales(spark, small_root)
+    assert df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    moved = [line for line in plan.splitlines() if " Exchange hashpartitioning(" in line and "Reused" not in line]
+    assert sum("REPARTITION_BY_COL" in line for line in moved) == 1
+    assert not [line for line in moved if "hashpartitioning(coalesce(export_id" in line]
