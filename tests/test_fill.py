@@ -85,3 +85,10 @@ def test_rows_stay_in_place_after_the_fill_moved_them(spark, small_root):
     moved = [line for line in plan.splitlines() if " Exchange hashpartitioning(" in line and "Reused" not in line]
     assert sum("REPARTITION_BY_COL" in line for line in moved) == 1
     assert not [line for line in moved if "hashpartitioning(coalesce(export_id" in line]
+
+
+def test_rows_are_sorted_once_and_before_their_cells_are_taken_apart(spark):
+    rows = spark.createDataFrame([(1, 1, "x", None), (1, 2, None, "y")], "export_id long, row_no long, a string, b string")
+    plan = forward_fill(rows, ["a", "b"], ["export_id"], "row_no")._jdf.queryExecution().executedPlan().toString().split("\n")
+    sorts = [i for i, node in enumerate(plan) if "Sort [_fill_block" in node]
+    assert sorts and all("Exchange hashpartitioning" in plan[i + 1] for i in sorts)
