@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import month_days
 from tillroll.operators.fill import forward_fill
 from tillroll.plans import analytics, base, mining, quality, report
+from tillroll.rules import EXPORT_COLUMNS
 
 
 def plan_text(df) -> str:
@@ -205,3 +208,16 @@ def test_no_cross_join_or_row_python(spark, small_root, mod_name, job):
     text = plan_text(getattr(mod, job)(spark, small_root))
     for op in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
         assert op not in text
+
+
+def test_preview_sorts_only_rows_near_the_start_of_exports(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(quality, "PREVIEW_STRETCH", 4)
+    places = [(1, i) for i in range(1, 40)] + [(2, 7), (2, 7), (2, 900), (2, 901), (3, 5), *[(4, 3 * i) for i in range(20)]]
+    rows = spark.createDataFrame([(e, n, *[f"{e}-{n}"] * 15) for e, n in places], ["export_id", "row_no", *EXPORT_COLUMNS])
+    rows.write.parquet(f"{tmp_path}/pos_export_rows.parquet")
+    df = quality.export_preview(spark, str(tmp_path), 3)
+    got = sorted((r.export_id, r.row_no) for r in df.collect())
+    assert got == [(1, 1), (1, 2), (1, 3), (2, 7), (2, 7), (2, 900), (3, 5), (4, 0), (4, 3), (4, 6)]
+    plan = plan_text(df).split("== Initial Plan ==")[0].splitlines()
+    sorts = [i for i, node in enumerate(plan) if re.search(r"Sort \[export_id#\d+L[^,]*, row_no", node)]
+    assert sorts and max(sorts) < next(i for i, node in enumerate(plan) if "BroadcastHashJoin" in node)
