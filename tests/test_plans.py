@@ -221,3 +221,16 @@ def test_preview_sorts_only_rows_near_the_start_of_exports(spark, tmp_path, monk
     plan = plan_text(df).split("== Initial Plan ==")[0].splitlines()
     sorts = [i for i, node in enumerate(plan) if re.search(r"Sort \[export_id#\d+L[^,]*, row_no", node)]
     assert sorts and max(sorts) < next(i for i, node in enumerate(plan) if "BroadcastHashJoin" in node)
+
+
+def test_frequent_sets_compute_current_lines_once(spark, small_root, monkeypatch):
+    rows, current = spark.sparkContext.accumulator(0), mining.base.current(spark, small_root)
+
+    def counted(batches):
+        for batch in batches:
+            rows.add(batch.num_rows)
+            yield batch
+
+    monkeypatch.setattr(mining.base, "current", lambda *_: current.mapInArrow(counted, current.schema))
+    assert mining.frequent_product_sets(spark, small_root).collect()
+    assert rows.value == current.count()
